@@ -51,3 +51,28 @@ def schema_drift_report(columns: DataFrame) -> DataFrame:
         "columns_before",
         (F.col("columns_before") + F.col("n_added")).cast("int").alias("columns_after"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CSV_TYPE_COMPATIBILITY_SQL = """
+SELECT table_schema, table_name, column_name,
+       NOT (lower(data_type) = 'super' OR starts_with(lower(data_type), 'varbyte')
+            OR starts_with(lower(data_type), 'varbinary') OR starts_with(lower(data_type), 'binary')) AS csv_ok,
+       CASE WHEN lower(data_type) = 'super' THEN 'nested'
+            WHEN starts_with(lower(data_type), 'varbyte') OR starts_with(lower(data_type), 'varbinary')
+                 OR starts_with(lower(data_type), 'binary') THEN 'binary' END AS reason
+FROM source_columns
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH days AS (SELECT DISTINCT table_schema, table_name, added_on FROM source_columns WHERE added_on IS NOT NULL)
+SELECT d.table_schema, d.table_name, d.added_on,
+       (SELECT list(column_name ORDER BY ordinal_position) FROM source_columns c
+        WHERE c.table_schema = d.table_schema AND c.table_name = d.table_name AND c.added_on = d.added_on) AS added_columns,
+       CAST((SELECT count(*) FROM source_columns c WHERE c.table_schema = d.table_schema AND c.table_name = d.table_name
+             AND (c.added_on IS NULL OR c.added_on < d.added_on)) AS INTEGER) AS columns_before,
+       CAST((SELECT count(*) FROM source_columns c WHERE c.table_schema = d.table_schema AND c.table_name = d.table_name
+             AND (c.added_on IS NULL OR c.added_on <= d.added_on)) AS INTEGER) AS columns_after
+FROM days d
+"""

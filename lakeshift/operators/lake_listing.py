@@ -125,3 +125,51 @@ def lake_storage_by_table(lake_objects: DataFrame) -> DataFrame:
     return objects.groupBy("root", "schema_name", "file_format", "table_name", "storage_class").agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size_bytes").cast("bigint").alias("bytes")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARSED_CTE = """
+WITH o AS (SELECT DISTINCT ON (object_key) * FROM lake_objects),
+p AS (SELECT *, string_split(substr(object_key, 6), '/') AS parts FROM o WHERE starts_with(object_key, 's3://')),
+q AS (SELECT *, CASE WHEN len(parts) > 5 THEN parts[6:] ELSE []::VARCHAR[] END AS rest,
+             CASE WHEN len(parts) >= 5 THEN 's3://' || array_to_string(parts[1:5], '/') || '/' END AS table_dir
+      FROM p),
+f AS (SELECT *, len(rest) AS n_rest,
+             len(rest) >= 2 AND contains(rest[1], '=') AS in_day_dir,
+             split_part(rest[1], '=', 1) AS key_name,
+             substr(rest[1], strpos(rest[1], '=') + 1) AS label,
+             parts[len(parts)] AS last_segment,
+             len(rest) >= 1 AND NOT starts_with(parts[len(parts)], '_') AND NOT starts_with(parts[len(parts)], '.')
+               AND len(list_filter(rest, lambda s: starts_with(s, '_'))) = 0 AS is_data_file
+      FROM q)
+"""
+
+MIXED_LAYOUT_GUARD_SQL = _PARSED_CTE + """
+SELECT table_dir, count(*) FILTER (WHERE is_data_file AND n_rest = 1) AS root_files,
+       coalesce(list_sort(list_distinct(list(key_name) FILTER (WHERE in_day_dir))), []::VARCHAR[]) AS key_names,
+       (count(*) FILTER (WHERE is_data_file AND n_rest = 1) > 0 AND count(*) FILTER (WHERE in_day_dir) > 0)
+         OR count(DISTINCT key_name) FILTER (WHERE in_day_dir) > 1 AS mixed
+FROM f WHERE table_dir IS NOT NULL GROUP BY table_dir
+"""
+
+LAKE_STORAGE_BY_TABLE_SQL = _PARSED_CTE + """
+SELECT 's3://' || parts[1] || '/' || parts[2] AS root, parts[3] AS schema_name, parts[4] AS file_format,
+       parts[5] AS table_name, storage_class, count(*) AS objects, sum(size_bytes) AS bytes
+FROM f GROUP BY ALL
+"""
+
+LAKE_SMALL_FILES_REPORT_SQL = _PARSED_CTE + """,
+small AS (SELECT * FROM f WHERE is_data_file AND size_bytes < 16777216),
+g AS (SELECT table_dir, key_name, label, size_bytes FROM small WHERE in_day_dir
+      UNION ALL SELECT table_dir, NULL, NULL, size_bytes FROM small WHERE n_rest = 1)
+SELECT table_dir, key_name, label, count(*) AS small_files, sum(size_bytes) AS small_bytes
+FROM g GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LAKE_PARTITION_LISTING_LABELS_SQL = _PARSED_CTE + """
+SELECT table_dir, key_name, label, count(*) FILTER (WHERE is_data_file) AS data_files,
+       coalesce(sum(size_bytes) FILTER (WHERE is_data_file), 0) AS bytes,
+       max(last_modified) FILTER (WHERE is_data_file) AS last_modified
+FROM f WHERE in_day_dir GROUP BY ALL
+"""

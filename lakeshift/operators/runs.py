@@ -407,3 +407,113 @@ def counter_reconciliation(requests: DataFrame, points: DataFrame, events: DataF
         | (F.col("runs_failed") != 0)
     )
     return total.where(nonzero)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RUNS_CTE = """
+WITH ev AS (SELECT DISTINCT run_id, request_id, job_name, attempt, job_run_state, event_time FROM run_events),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY attempt DESC,
+      CASE WHEN job_run_state IN ('SUCCEEDED','FAILED','TIMEOUT','STOPPED') THEN 1 ELSE 0 END DESC,
+      event_time DESC,
+      CASE job_run_state WHEN 'STOPPING' THEN 3 WHEN 'RUNNING' THEN 2 WHEN 'STARTING' THEN 1 ELSE 0 END DESC) AS rn
+  FROM ev),
+runs AS (
+  SELECT r.run_id, max(e.request_id) AS request_id, max(e.job_name) AS job_name,
+         count(DISTINCT e.attempt) AS attempts,
+         any_value(r.job_run_state) FILTER (WHERE r.rn = 1) AS state,
+         any_value(r.event_time) FILTER (WHERE r.rn = 1) AS state_time
+  FROM ranked r JOIN ev e USING (run_id) GROUP BY r.run_id),
+outcomes AS (
+  SELECT *, CASE WHEN state IN ('SUCCEEDED','FAILED','TIMEOUT','STOPPED') THEN state ELSE 'UNFINISHED' END AS outcome
+  FROM runs)
+"""
+
+LATEST_RUN_STATE_SQL = """
+WITH ev AS (SELECT DISTINCT run_id, request_id, job_name, attempt, job_run_state, event_time FROM run_events),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY attempt DESC,
+      CASE WHEN job_run_state IN ('SUCCEEDED','FAILED','TIMEOUT','STOPPED') THEN 1 ELSE 0 END DESC,
+      event_time DESC,
+      CASE job_run_state WHEN 'STOPPING' THEN 3 WHEN 'RUNNING' THEN 2 WHEN 'STARTING' THEN 1 ELSE 0 END DESC) AS rn
+  FROM ev)
+SELECT run_id, max(request_id) AS request_id, max(job_name) AS job_name,
+       CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
+       max(job_run_state) FILTER (WHERE rn = 1) AS state,
+       max(event_time) FILTER (WHERE rn = 1) AS state_time
+FROM ranked GROUP BY run_id
+"""
+
+RUN_FAILURE_BREAKDOWN_SQL = _RUNS_CTE + """
+SELECT job_name, count(*) AS runs,
+       count(*) FILTER (WHERE outcome = 'SUCCEEDED') AS succeeded,
+       count(*) FILTER (WHERE outcome IN ('FAILED','TIMEOUT')) AS failed,
+       count(*) FILTER (WHERE outcome = 'STOPPED') AS stopped,
+       count(*) FILTER (WHERE outcome = 'UNFINISHED') AS unfinished
+FROM outcomes GROUP BY job_name
+"""
+
+TOP_FAILING_TABLES_SQL = _RUNS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY failed_runs DESC, job_name) AS INTEGER) AS rank, job_name, failed_runs
+FROM (SELECT job_name, count(*) AS failed_runs FROM outcomes WHERE outcome IN ('FAILED','TIMEOUT') GROUP BY job_name)
+ORDER BY failed_runs DESC, job_name LIMIT 10
+"""
+
+RUN_DURATIONS_SQL = """
+WITH ev AS (SELECT DISTINCT run_id, job_name, attempt, job_run_state, event_time FROM run_events),
+a AS (
+  SELECT run_id, attempt, max(job_name) AS job_name,
+         min(event_time) FILTER (WHERE job_run_state = 'STARTING') AS started_at,
+         arg_max(job_run_state, event_time) FILTER (WHERE job_run_state IN ('SUCCEEDED','FAILED','TIMEOUT','STOPPED')) AS final_state,
+         max(event_time) FILTER (WHERE job_run_state IN ('SUCCEEDED','FAILED','TIMEOUT','STOPPED')) AS finished_at
+  FROM ev GROUP BY run_id, attempt)
+SELECT run_id, CAST(attempt AS INTEGER) AS attempt, job_name, final_state, started_at, finished_at,
+       (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS duration_seconds
+FROM a WHERE started_at IS NOT NULL AND finished_at IS NOT NULL
+"""
+
+RETRY_OUTCOMES_SQL = """
+WITH ev AS (SELECT DISTINCT run_id, job_name, attempt, job_run_state FROM run_events),
+r AS (
+  SELECT run_id, max(job_name) AS job_name,
+         bool_or(attempt = 0 AND job_run_state IN ('FAILED','TIMEOUT')) AS first_failed,
+         bool_or(attempt = 1) AS retried,
+         bool_or(attempt = 1 AND job_run_state = 'SUCCEEDED') AS recovered
+  FROM ev GROUP BY run_id)
+SELECT job_name, count(*) AS first_attempt_failures, count(*) FILTER (WHERE retried) AS retried,
+       count(*) FILTER (WHERE recovered) AS recovered
+FROM r WHERE first_failed GROUP BY job_name
+"""
+
+CONCURRENT_RUN_CONFLICTS_SQL = """
+WITH s AS (SELECT run_id, max(job_name) AS job_name, min(event_time) AS s, max(event_time) AS e
+           FROM run_events GROUP BY run_id)
+SELECT a.job_name, a.run_id AS run_a, b.run_id AS run_b,
+       (epoch_us(least(a.e, b.e)) - epoch_us(greatest(a.s, b.s))) / 1e6 AS overlap_seconds
+FROM s a JOIN s b ON a.job_name = b.job_name AND a.run_id < b.run_id AND a.s < b.e AND b.s < a.e
+"""
+
+INVOCATION_COUNTER_ROLLUP_SQL = """
+SELECT namespace, metric_name, table_name, date_trunc('hour', metric_ts) AS hour,
+       count(*) AS points, sum(metric_value) AS value_sum
+FROM metric_points GROUP BY ALL
+"""
+
+REQUEST_RUN_RECONCILIATION_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM unload_requests),
+launched AS (
+  SELECT request_id, prefixed_table_name || '_ExtractToDataLake' AS job_name FROM req
+  WHERE prefixed_table_name IS NOT NULL AND s3_file_path IS NOT NULL AND jdbc_url IS NOT NULL AND role_arn IS NOT NULL),
+runs AS (SELECT run_id, max(request_id) AS request_id, max(job_name) AS job_name FROM run_events GROUP BY run_id),
+jobs AS (SELECT job_name FROM launched UNION SELECT job_name FROM runs),
+l AS (SELECT job_name, count(*) AS launched,
+             count(*) FILTER (WHERE request_id IN (SELECT request_id FROM run_events WHERE request_id IS NOT NULL)) AS with_run
+      FROM launched GROUP BY job_name),
+o AS (SELECT job_name, count(*) AS runs_without_request FROM runs
+      WHERE request_id IS NULL OR request_id NOT IN (SELECT request_id FROM unload_requests WHERE request_id IS NOT NULL)
+      GROUP BY job_name)
+SELECT jobs.job_name, coalesce(l.launched, 0) AS launched, coalesce(l.with_run, 0) AS with_run,
+       coalesce(o.runs_without_request, 0) AS runs_without_request
+FROM jobs LEFT JOIN l USING (job_name) LEFT JOIN o USING (job_name)
+"""

@@ -513,3 +513,26 @@ def with_day_key(df: DataFrame, key: str = DEFAULT_PARTITION_KEY) -> DataFrame:
 
 def day_key_column(key: str = DEFAULT_PARTITION_KEY) -> Column:
     return F.col(f"{key}_key")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ORDER_COLUMNS = (
+    "order_id, snapshot_day, customer_id, order_status, total_amount, currency, item_count, ordered_at, "
+    "updated_at, loaded_at, ship_to, note"
+)
+
+SCAN_FULL_TABLE_SQL = f"SELECT {_ORDER_COLUMNS} FROM order_snapshots"
+
+FILTER_PARTITION_EQUALS_SQL = "SELECT * FROM payment_rows WHERE booked_on = DATE '2026-03-31'"
+
+SORT_PARTITION_KEY_SQL = (
+    f"SELECT {_ORDER_COLUMNS} FROM order_snapshots WHERE snapshot_day BETWEEN DATE '2026-03-29' AND DATE '2026-03-31'"
+)
+
+UNLOAD_FULL_SQL = SCAN_FULL_TABLE_SQL
+
+UNLOAD_PARTITION_SQL = (
+    f"SELECT {_ORDER_COLUMNS}, snapshot_day AS snapshot_day_key FROM order_snapshots "
+    "WHERE snapshot_day = DATE '2026-03-31'"
+)

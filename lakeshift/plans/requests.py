@@ -124,7 +124,8 @@ def job_name_registry(requests: DataFrame, quota: int = JOB_QUOTA) -> DataFrame:
 
 
 def _flag_is_day() -> Column:
-    return F.col("snapshot_yn").isin("y", "Y")
+    """A day unload: the flag is y in either case; a null flag means a full unload."""
+    return F.coalesce(F.col("snapshot_yn").isin("y", "Y"), F.lit(False))
 
 
 def rejection_reason() -> Column:
@@ -282,3 +283,105 @@ def duplicate_append_risk(requests: DataFrame) -> DataFrame:
         )
         .where(F.col("requests") >= 2)
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CHECKED_CTE = r"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM unload_requests),
+checked AS (
+  SELECT *, CASE
+    WHEN prefixed_table_name IS NULL OR s3_file_path IS NULL OR jdbc_url IS NULL OR role_arn IS NULL THEN 'missing_field'
+    WHEN NOT regexp_full_match(prefixed_table_name, '[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*') THEN 'bad_table_name'
+    WHEN snapshot_yn IS NOT NULL AND snapshot_yn NOT IN ('y', 'n', 'Y', 'N') THEN 'bad_snapshot_flag'
+    WHEN file_format IS NOT NULL AND lower(file_format) NOT IN ('csv', 'orc', 'parquet') THEN 'bad_format'
+    WHEN write_mode IS NOT NULL AND lower(write_mode) NOT IN
+         ('append', 'overwrite', 'ignore', 'error', 'errorifexists', 'default') THEN 'bad_mode'
+    WHEN snapshot_yn IN ('y', 'Y') AND day_partition_key IS NOT NULL
+         AND NOT regexp_full_match(day_partition_key, '[A-Za-z_][A-Za-z0-9_]*') THEN 'bad_partition_key'
+    WHEN snapshot_yn IN ('y', 'Y') AND day_partition_value IS NOT NULL
+         AND (day_partition_value IN ('', '.', '..') OR contains(day_partition_value, '/')
+              OR contains(day_partition_value, '\')) THEN 'bad_partition_value'
+  END AS reason
+  FROM req),
+defaults AS (
+  SELECT request_id, received_at,
+         split_part(prefixed_table_name, '.', 1) AS schema_name,
+         split_part(prefixed_table_name, '.', 2) AS table_name,
+         coalesce(snapshot_yn IN ('y', 'Y'), false) AS snapshot,
+         coalesce(lower(file_format), 'parquet') AS file_format,
+         CASE WHEN write_mode IS NULL THEN 'append'
+              WHEN lower(write_mode) IN ('errorifexists', 'default') THEN 'error'
+              ELSE lower(write_mode) END AS write_mode,
+         CASE WHEN snapshot_yn IN ('y', 'Y') THEN coalesce(day_partition_key, 'snapshot_day') END AS partition_key,
+         CASE WHEN snapshot_yn IN ('y', 'Y')
+              THEN coalesce(day_partition_value, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d')) END AS partition_value,
+         regexp_replace(s3_file_path, '/+$', '') AS lake_root
+  FROM checked WHERE reason IS NULL)
+"""
+
+REQUEST_DEDUP_SQL = "SELECT DISTINCT ON (request_id) * FROM unload_requests"
+
+REQUEST_VALIDATION_SQL = _CHECKED_CTE + "SELECT request_id, reason IS NULL AS valid, reason FROM checked"
+
+REQUEST_DEFAULTS_SQL = _CHECKED_CTE + "SELECT * FROM defaults"
+
+UNLOAD_REQUEST_HANDLER_SQL = """
+SELECT request_id, prefixed_table_name || '_ExtractToDataLake' AS job_name,
+       prefixed_table_name IS NOT NULL AND s3_file_path IS NOT NULL AND jdbc_url IS NOT NULL
+         AND role_arn IS NOT NULL AS launched,
+       CAST((prefixed_table_name IS NOT NULL)::INT + (snapshot_yn IS NOT NULL)::INT + (file_format IS NOT NULL)::INT
+         + (write_mode IS NOT NULL)::INT + (s3_file_path IS NOT NULL)::INT + (jdbc_url IS NOT NULL)::INT
+         + (role_arn IS NOT NULL)::INT + (day_partition_key IS NOT NULL)::INT
+         + (day_partition_value IS NOT NULL)::INT AS INTEGER) AS arguments_passed
+FROM (SELECT DISTINCT ON (request_id) * FROM unload_requests)
+"""
+
+JOB_NAME_REGISTRY_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM unload_requests
+             WHERE prefixed_table_name IS NOT NULL AND s3_file_path IS NOT NULL AND jdbc_url IS NOT NULL
+               AND role_arn IS NOT NULL),
+jobs AS (SELECT prefixed_table_name || '_ExtractToDataLake' AS job_name, min(received_at) AS first_request_at,
+                count(*) AS requests FROM req GROUP BY 1),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY first_request_at, job_name) AS INTEGER) AS job_rank FROM jobs)
+SELECT job_name, first_request_at, requests, job_rank, job_rank > 25 AS over_quota FROM ranked
+"""
+
+# The escaped characters in order: '%' first, then the punctuation, then the control codes.
+_ESCAPE_SQL = "partition_value"
+for _char in ["%"] + [c for c in "\"#%'*/:=?\\{[]^" if c != "%"] + [chr(i) for i in range(1, 32)] + [chr(127)]:
+    _literal = "chr(%d)" % ord(_char)
+    _ESCAPE_SQL = f"replace({_ESCAPE_SQL}, {_literal}, '%{ord(_char):02X}')"
+
+TARGET_PATH_RESOLUTION_SQL = _CHECKED_CTE + f"""
+SELECT request_id,
+       lake_root || '/' || schema_name || '/' || file_format || '/' || table_name || '/' ||
+       CASE WHEN snapshot THEN partition_key || '_key=' || {_ESCAPE_SQL} || '/' ELSE '' END AS target,
+       snapshot AS is_day
+FROM defaults
+"""
+
+DUPLICATE_APPEND_RISK_SQL = _CHECKED_CTE + f""",
+targets AS (
+  SELECT request_id, received_at, write_mode,
+         lake_root || '/' || schema_name || '/' || file_format || '/' || table_name || '/' ||
+         CASE WHEN snapshot THEN partition_key || '_key=' || {_ESCAPE_SQL} || '/' ELSE '' END AS target
+  FROM defaults)
+SELECT target, count(*) AS requests, min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM targets WHERE write_mode = 'append' GROUP BY target HAVING count(*) >= 2
+"""
+
+BACKFILL_PLAN_SQL = _CHECKED_CTE + f""",
+targets AS (
+  SELECT request_id, write_mode,
+         lake_root || '/' || schema_name || '/' || file_format || '/' || table_name || '/' ||
+         partition_key || '_key=' || {_ESCAPE_SQL} || '/' AS target
+  FROM defaults WHERE snapshot),
+flagged AS (
+  SELECT t.*, EXISTS (SELECT 1 FROM lake_objects o WHERE starts_with(o.object_key, t.target)) AS target_exists
+  FROM targets t)
+SELECT request_id, target, target_exists,
+       CASE WHEN NOT target_exists THEN 'write' WHEN write_mode = 'append' THEN 'append'
+            WHEN write_mode = 'overwrite' THEN 'replace' WHEN write_mode = 'ignore' THEN 'skip' ELSE 'fail' END AS action
+FROM flagged
+"""

@@ -129,3 +129,14 @@ def read_files(
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SINK_PAYMENTS_ROUND_TRIP_SQL = "SELECT * FROM payment_rows"
+
+SINK_CSV_LOSSLESS_SQL = r"""
+SELECT order_id, snapshot_day, customer_id, order_status, total_amount, currency, item_count, ordered_at,
+       updated_at, loaded_at, ship_to, CASE WHEN note = '\N' THEN NULL ELSE note END AS note
+FROM order_snapshots
+"""
