@@ -49,7 +49,8 @@ def run_summary(events: DataFrame) -> DataFrame:
     summary = events.groupBy("run_id").agg(
         F.max("request_id").alias("request_id"),
         F.max("job_name").alias("job_name"),
-        F.count_distinct("attempt").cast("int").alias("attempts"),
+        # A run has one attempt per retry, so the set of attempt numbers stays tiny.
+        F.size(F.collect_set("attempt")).cast("int").alias("attempts"),
         top.alias("top"),
         F.min("event_time").alias("active_from"),
         F.max("event_time").alias("active_to"),
