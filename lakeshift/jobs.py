@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.secrets import redact_passwords
 from lakeshift.operators import batch as batch_ops
-from lakeshift.operators import catalog, lake_listing, runs, snapshots
+from lakeshift.operators import catalog, lake_listing, models, reconcile, runs, snapshots
 from lakeshift.operators import unload as unload_ops
 from lakeshift.operators.merge import merge_current_orders as merge_days
 from lakeshift.plans import requests as req
@@ -135,6 +135,15 @@ def concurrent_run_conflicts(spark, tables_dir):
     return runs.concurrent_run_conflicts(table(spark, tables_dir, "run_events"))
 
 
+def run_failure_model(spark, tables_dir):
+    """Failure probability of every launched request, from a model trained on earlier runs."""
+    return models.run_failure_model(table(spark, tables_dir, "unload_requests"), table(spark, tables_dir, "run_events"))
+
+
+def run_duration_forecast(spark, tables_dir):
+    return models.run_duration_forecast(table(spark, tables_dir, "run_events"))
+
+
 def request_run_reconciliation(spark, tables_dir):
     requests = table(spark, tables_dir, "unload_requests")
     launched = req.handle_requests(requests).where(F.col("launched")).select("request_id", "job_name")
@@ -340,16 +349,16 @@ def export_all_formats(spark, tables_dir, lake_root=None, source=ORDERS):
                     for f in df.schema.fields
                 ]
             )
-        same = expected.exceptAll(back).isEmpty() and back.exceptAll(expected).isEmpty()
-        rows.append((file_format, rel, back.count(), same))
+        count, same = reconcile.compare(expected, back)
+        rows.append((file_format, rel, count, same))
     return spark.createDataFrame(rows, "file_format string, dir string, row_count bigint, same_rows boolean")
 
 
 def export_reconciliation(spark, tables_dir, lake_root=None, source=ORDERS, key="snapshot_day"):
     """Backfill every day, then compare each day directory with the source day, row for row.
 
-    Both sides are counted per day and per distinct row in one grouped pass each, then joined
-    on the day and row; a day matches when no row count differs.
+    Both sides are counted per distinct row in one grouped pass, then summed per day; a day
+    matches when no row's count differs.
     """
     root = _lake(spark, lake_root, "reconcile")
     wh = warehouse(spark, tables_dir)
@@ -364,23 +373,12 @@ def export_reconciliation(spark, tables_dir, lake_root=None, source=ORDERS, key=
 
 
 def reconcile_days(source: DataFrame, lake: DataFrame, key: str) -> DataFrame:
-    cols = source.columns
-    src = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_src"))
-    dst = lake.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_dst"))
-    cond = None
-    for c in cols:
-        term = src[c].eqNullSafe(dst[c])
-        cond = term if cond is None else cond & term
-    joined = src.join(dst, cond, "full_outer").select(
-        F.coalesce(src[key], dst[key]).alias(key),
-        F.coalesce(F.col("n_src"), F.lit(0)).alias("n_src"),
-        F.coalesce(F.col("n_dst"), F.lit(0)).alias("n_dst"),
+    return reconcile.compare_by(source, lake.select(*source.columns), key).select(
+        F.col(key).alias("snapshot_day"),
+        F.col("expected_rows").alias("source_rows"),
+        F.col("actual_rows").alias("lake_rows"),
+        "matched",
     )
-    return joined.groupBy(key).agg(
-        F.sum("n_src").cast("bigint").alias("source_rows"),
-        F.sum("n_dst").cast("bigint").alias("lake_rows"),
-        F.bool_and(F.col("n_src") == F.col("n_dst")).alias("matched"),
-    ).select(F.col(key).alias("snapshot_day"), "source_rows", "lake_rows", "matched")
 
 
 def unload_batch(spark, tables_dir, lake_base=None, ledger_dir=None):
