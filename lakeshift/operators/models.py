@@ -9,7 +9,7 @@ quantiles and a suggested timeout.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -91,18 +91,30 @@ def run_failure_model(requests: DataFrame, events: DataFrame, train_fraction: fl
     is_train = F.unix_micros("received_at") <= F.lit(cutoff)
     train = data.where(is_train & F.col("label").isNotNull())
     fitted = failure_pipeline().fit(train)
-    scored = fitted.transform(data)
-    return scored.select(
+    featured = PipelineModel(fitted.stages[:-1]).transform(data)
+    probability = logistic_probability(fitted.stages[-1], vector_to_array("features"))
+    return featured.select(
         "request_id",
         "received_at",
         "job_name",
-        vector_to_array("probability")[1].alias("failure_probability"),
-        (F.col("prediction") == 1.0).alias("predicted_failure"),
+        probability.alias("failure_probability"),
+        (probability > 0.5).alias("predicted_failure"),
         "outcome",
         F.when(is_train, "train").otherwise("test").alias("split"),
     )
 
 
+def logistic_probability(model, features):
+    """A fitted binary logistic regression applied as a built-in expression.
+
+    Scoring with the coefficients as literals keeps the fitted model object (and its training
+    summary, which refers to the session) out of the tasks.
+    """
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    dot = F.aggregate(F.zip_with(features, weights, lambda x, w: x * w), F.lit(0.0), lambda acc, v: acc + v)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-(dot + F.lit(float(model.intercept)))))
+
+
 def failure_model_quality(scored: DataFrame) -> DataFrame:
     """Held-out accuracy and the accuracy of always predicting the commoner training outcome."""
     known = scored.where(F.col("outcome").isin("SUCCEEDED", *FAILED_STATES))
