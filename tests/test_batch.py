@@ -133,3 +133,27 @@ def test_stopped_batch_resumes_to_the_same_ledger_and_lake(spark, tmp_path):
             break
     assert ledger_rows(resumed) == ledger_rows(whole)
     assert _lake_counts(spark, str(tmp_path / "b")) == _lake_counts(spark, str(tmp_path / "a"))
+
+
+def test_batch_killed_between_staging_and_commit_finishes_the_commit(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.001")
+    whole = jobs.unload_batch(spark, folder, lake_base=str(tmp_path / "a"), ledger_dir=str(tmp_path / "la"))
+    warehouse = jobs.warehouse(spark, folder)
+    requests = jobs.table(spark, folder, "unload_requests")
+    location = u.rebase_location(str(tmp_path / "b"))
+    real_commit = u.commit_staged
+    calls = {"n": 0}
+
+    def dying_commit(fs, staged, target):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise KeyboardInterrupt("process killed after staging")
+        return real_commit(fs, staged, target)
+
+    monkeypatch.setattr(u, "commit_staged", dying_commit)
+    with pytest.raises(KeyboardInterrupt):
+        batch_ops.unload_batch(spark, warehouse, requests, str(tmp_path / "lb"), location=location, parallelism=1)
+    monkeypatch.setattr(u, "commit_staged", real_commit)
+    resumed = batch_ops.unload_batch(spark, warehouse, requests, str(tmp_path / "lb"), location=location)
+    assert ledger_rows(resumed) == ledger_rows(whole)
+    assert _lake_counts(spark, str(tmp_path / "b")) == _lake_counts(spark, str(tmp_path / "a"))
