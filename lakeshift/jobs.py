@@ -409,3 +409,16 @@ def unload_metrics(spark, tables_dir):
 def merge_current_orders(spark, tables_dir, state_dir=None, source=ORDERS):
     """Upsert the orders table day by day into a current-state table; return that table."""
     return merge_days(spark, warehouse(spark, tables_dir).read(source), state_dir or scratch_dir(spark, "merge"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SECRET_REDACTION_SQL = r"""
+SELECT 'request' AS kind, CAST(request_id AS VARCHAR) AS record_id,
+       regexp_replace(jdbc_url, '(?i)(password=)[^&;\s"'']*', '\1****', 'g') AS redacted_text
+FROM (SELECT DISTINCT ON (request_id) * FROM unload_requests) WHERE jdbc_url IS NOT NULL
+UNION ALL
+SELECT 'run_event', run_id || ':' || CAST(attempt AS VARCHAR) || ':' || job_run_state,
+       regexp_replace(error_message, '(?i)(password=)[^&;\s"'']*', '\1****', 'g')
+FROM (SELECT DISTINCT ON (run_id, attempt, job_run_state) * FROM run_events) WHERE error_message IS NOT NULL
+"""

@@ -173,3 +173,14 @@ SELECT table_dir, key_name, label, count(*) FILTER (WHERE is_data_file) AS data_
        max(last_modified) FILTER (WHERE is_data_file) AS last_modified
 FROM f WHERE in_day_dir GROUP BY ALL
 """
+
+LAKE_CLEANUP_CANDIDATES_SQL = """
+WITH o AS (SELECT DISTINCT ON (object_key) * FROM lake_objects),
+p AS (SELECT *, string_split(substr(object_key, strpos(object_key, '://') + 3), '/') AS parts FROM o),
+f AS (SELECT *, parts[len(parts)] AS last,
+             len(list_filter(parts[2:], lambda s: starts_with(s, '_temporary'))) > 0 AS temporary FROM p)
+SELECT object_key, CASE WHEN temporary THEN 'temporary' ELSE 'empty_file' END AS reason, size_bytes
+FROM f
+WHERE NOT (starts_with(last, '_') AND NOT starts_with(last, '_temporary'))
+  AND (temporary OR (size_bytes = 0 AND NOT starts_with(last, '_') AND NOT starts_with(last, '.')))
+"""

@@ -8,90 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift import jobs
-from lakeshift.operators import models
+from lakeshift.operators import lake_listing, models, runs
 from tests.helpers import assert_same_rows, data_dir, duck
 
-RUN_OUTCOMES = """
-WITH ev AS (SELECT DISTINCT run_id, request_id, job_name, attempt, job_run_state, event_time FROM run_events),
-top AS (SELECT run_id, arg_max(job_run_state, (attempt, CASE WHEN job_run_state IN
-          ('SUCCEEDED','FAILED','TIMEOUT','STOPPED') THEN 1 ELSE 0 END, event_time)) AS st,
-          arg_max(event_time, (attempt, CASE WHEN job_run_state IN
-          ('SUCCEEDED','FAILED','TIMEOUT','STOPPED') THEN 1 ELSE 0 END, event_time)) AS st_time,
-          max(request_id) AS request_id,
-          max(event_time) FILTER (WHERE job_run_state = 'SUCCEEDED') AS succeeded_at,
-          min(event_time) FILTER (WHERE job_run_state = 'STARTING') AS first_start
-        FROM ev GROUP BY run_id),
-outcomes AS (SELECT *, CASE WHEN st IN ('SUCCEEDED','FAILED','TIMEOUT','STOPPED') THEN st ELSE 'UNFINISHED' END AS outcome
-             FROM top)
-"""
-
-EXPORTED = r"""
-, req AS (SELECT DISTINCT ON (request_id) * FROM unload_requests),
-ok AS (SELECT * FROM req WHERE prefixed_table_name IS NOT NULL AND s3_file_path IS NOT NULL AND jdbc_url IS NOT NULL
-         AND role_arn IS NOT NULL AND regexp_full_match(prefixed_table_name, '[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*')
-         AND snapshot_yn IN ('y', 'Y')
-         AND (file_format IS NULL OR lower(file_format) IN ('csv', 'orc', 'parquet'))
-         AND (write_mode IS NULL OR lower(write_mode) IN ('append','overwrite','ignore','error','errorifexists','default'))
-         AND (day_partition_key IS NULL OR regexp_full_match(day_partition_key, '[A-Za-z_][A-Za-z0-9_]*'))
-         AND NOT (day_partition_value IS NOT NULL AND (day_partition_value IN ('', '.', '..')
-              OR contains(day_partition_value, '/') OR contains(day_partition_value, '\')))),
-days AS (SELECT request_id, lower(prefixed_table_name) AS table_name,
-                coalesce(day_partition_value, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d')) AS v
-         FROM ok WHERE lower(coalesce(day_partition_key, 'snapshot_day')) = 'snapshot_day'),
-exported AS (SELECT d.table_name, CAST(d.v AS DATE) AS day, o.succeeded_at
-             FROM days d JOIN outcomes o USING (request_id)
-             WHERE o.outcome = 'SUCCEEDED' AND regexp_full_match(d.v, '\d{4}-\d{2}-\d{2}') AND try_cast(d.v AS DATE) IS NOT NULL)
-"""
-
-EXPORT_GAPS_SQL = RUN_OUTCOMES + EXPORTED + """
-SELECT t.table_name, CAST(c.day AS DATE) AS day
-FROM (VALUES ('demo_master.orders'), ('demo_master.payments')) t(table_name),
-     generate_series(DATE '2026-01-01', DATE '2026-06-30', INTERVAL 1 DAY) c(day)
-WHERE NOT EXISTS (SELECT 1 FROM exported e WHERE e.table_name = t.table_name AND e.day = CAST(c.day AS DATE))
-"""
-
-EXPORT_FRESHNESS_SQL = RUN_OUTCOMES + EXPORTED + """
-SELECT t.table_name, max(e.day) AS last_exported_day, max(e.succeeded_at) AS last_success_at,
-       CAST(DATE '2026-06-30' - max(e.day) AS INTEGER) AS days_behind
-FROM (VALUES ('demo_master.orders'), ('demo_master.payments')) t(table_name)
-LEFT JOIN exported e USING (table_name) GROUP BY t.table_name
-"""
-
-LATE_ROWS_SQL = RUN_OUTCOMES + EXPORTED + """
-, last AS (SELECT day, max(succeeded_at) AS last_export_at FROM exported
-           WHERE table_name = 'demo_master.orders' GROUP BY day)
-SELECT l.day AS snapshot_day, l.last_export_at, count(*) AS late_rows
-FROM last l JOIN order_snapshots o ON o.snapshot_day = l.day AND o.loaded_at > l.last_export_at
-GROUP BY ALL
-"""
-
-COUNTER_RECONCILIATION_SQL = RUN_OUTCOMES + """
-, r AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n
-        FROM (SELECT DISTINCT ON (request_id) * FROM unload_requests) GROUP BY 1),
-m AS (SELECT CAST(metric_ts AT TIME ZONE 'UTC' AS DATE) AS day,
-             sum(metric_value) FILTER (WHERE namespace = 'Lambda-ETL' AND metric_name = 'Invocation count') AS h,
-             sum(metric_value) FILTER (WHERE namespace = 'Glue-ETL' AND metric_name = 'Invocation count') AS j,
-             sum(metric_value) FILTER (WHERE namespace = 'Glue-ETL' AND metric_name = 'Invocation errors') AS e
-      FROM metric_points GROUP BY 1),
-s AS (SELECT CAST(first_start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n FROM outcomes
-      WHERE first_start IS NOT NULL GROUP BY 1),
-f AS (SELECT CAST(st_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n FROM outcomes
-      WHERE outcome IN ('FAILED', 'TIMEOUT') GROUP BY 1),
-d AS (SELECT day FROM r UNION SELECT day FROM m UNION SELECT day FROM s UNION SELECT day FROM f)
-SELECT * FROM (
-  SELECT d.day, coalesce(r.n, 0) AS requests, coalesce(m.h, 0) AS handler_invocations,
-         coalesce(m.j, 0) AS job_invocations, coalesce(m.e, 0) AS job_errors,
-         coalesce(s.n, 0) AS runs_started, coalesce(f.n, 0) AS runs_failed
-  FROM d LEFT JOIN r USING (day) LEFT JOIN m USING (day) LEFT JOIN s USING (day) LEFT JOIN f USING (day))
-WHERE requests <> 0 OR handler_invocations <> 0 OR job_invocations <> 0 OR job_errors <> 0
-   OR runs_started <> 0 OR runs_failed <> 0
-"""
-
 SQL_CASES = {
-    "export_gaps": (jobs.export_gaps, EXPORT_GAPS_SQL),
-    "export_freshness": (jobs.export_freshness, EXPORT_FRESHNESS_SQL),
-    "late_rows_needing_reunload": (jobs.late_rows_needing_reunload, LATE_ROWS_SQL),
-    "counter_reconciliation": (jobs.counter_reconciliation, COUNTER_RECONCILIATION_SQL),
+    "export_gaps": (jobs.export_gaps, runs.EXPORT_GAPS_SQL),
+    "export_freshness": (jobs.export_freshness, runs.EXPORT_FRESHNESS_SQL),
+    "late_rows_needing_reunload": (jobs.late_rows_needing_reunload, runs.LATE_ROWS_NEEDING_REUNLOAD_SQL),
+    "counter_reconciliation": (jobs.counter_reconciliation, runs.COUNTER_RECONCILIATION_SQL),
+    "secret_redaction": (jobs.secret_redaction, jobs.SECRET_REDACTION_SQL),
+    "lake_cleanup_candidates": (jobs.lake_cleanup_candidates, lake_listing.LAKE_CLEANUP_CANDIDATES_SQL),
 }
 
 
