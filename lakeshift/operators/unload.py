@@ -302,9 +302,37 @@ def write_unload(
     if on_staged is not None:
         on_staged(staged, rows)
     commit_staged(fs, staged, target)
+    if fs.exists(staged):
+        # Made by this call and emptied by the commit: only markers are left.
+        fs.delete_own(staged)
     return rows
 
 
+class Counters:
+    """Counter points of export runs, in the layout of the monitoring service's points.
+
+    One ``Invocation count`` per checked request and table, one ``Invocation errors`` per
+    rejected request (no table) and per failed read or write (with the table). Points are a
+    few per request and stay on the driver until :meth:`frame` turns them into a DataFrame.
+    """
+
+    NAMESPACE = "Glue-ETL"
+    SCHEMA = (
+        "namespace string, metric_name string, table_name string, metric_ts timestamp, "
+        "metric_value double, unit string"
+    )
+
+    def __init__(self):
+        self.points: list[tuple] = []
+
+    def add(self, metric_name: str, table: str | None) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        self.points.append((self.NAMESPACE, metric_name, table, now, 1.0, "Count"))
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.points, self.SCHEMA)
+
+
 def unload(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -313,15 +341,29 @@ def unload(
     today: Callable[[], dt.date] = utc_today,
     location: Callable[[str], str] = identity_location,
     options: Mapping[str, str] | None = None,
+    counters: Counters | None = None,
 ) -> UnloadResult:
     """Copy a table, or one day of it, into the lake under the request's format and save mode.
 
     Raises :class:`UnloadError` with the failing stage. ``error`` fails on an existing target,
-    ``ignore`` skips it, a write that would mix layouts is refused.
+    ``ignore`` skips it, a write that would mix layouts is refused. The request is checked
+    before the source is touched.
     """
-    resolved = resolve_unload(request, today)
-    df = source_slice(warehouse, resolved)
-    return execute_unload(spark, resolved, df, location=location, options=options)
+    try:
+        resolved = resolve_unload(request, today)
+    except UnloadError:
+        if counters is not None:
+            counters.add("Invocation errors", None)
+        raise
+    if counters is not None:
+        counters.add("Invocation count", resolved.table)
+    try:
+        df = source_slice(warehouse, resolved)
+        return execute_unload(spark, resolved, df, location=location, options=options)
+    except UnloadError:
+        if counters is not None:
+            counters.add("Invocation errors", resolved.table)
+        raise
 
 
 def execute_unload(

@@ -157,3 +157,20 @@ def test_batch_killed_between_staging_and_commit_finishes_the_commit(spark, tmp_
     resumed = batch_ops.unload_batch(spark, warehouse, requests, str(tmp_path / "lb"), location=location)
     assert ledger_rows(resumed) == ledger_rows(whole)
     assert _lake_counts(spark, str(tmp_path / "b")) == _lake_counts(spark, str(tmp_path / "a"))
+
+
+def test_unload_metrics_sums_the_ledger(spark, tmp_path):
+    folder = data_dir("odd")
+    ledger = jobs.unload_batch(spark, folder, lake_base=str(tmp_path / "a"), ledger_dir=str(tmp_path / "la"))
+    rows = ledger.collect()
+    want = {}
+    for r in rows:
+        for key in (r["table_name"], "*"):
+            inv, err, skip, written = want.get(key, (0, 0, 0, 0))
+            want[key] = (inv + 1, err + (r["status"] == "failed"), skip + (r["status"] == "skipped"),
+                         written + (r["rows_written"] or 0))
+    got = {
+        r["table_name"]: (r["invocations"], r["errors"], r["skipped"], r["rows_written"])
+        for r in batch_ops.unload_metrics(ledger).collect()
+    }
+    assert got == want

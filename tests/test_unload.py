@@ -230,3 +230,31 @@ def test_staged_commit_finishes_an_interrupted_move(spark, source, root):
     u.commit_staged(fs, staged, target + "/")
     u.commit_staged(fs, staged, target + "/")
     assert spark.read.parquet(target).count() == len(ROWS)
+
+
+def test_counters_count_invocations_and_errors_per_table(spark, source, root):
+    counters = u.Counters()
+    w = wh(source)
+    u.unload(spark, w, day_request(root, "2026-01-15"), counters=counters)
+    with pytest.raises(u.UnloadError):
+        u.unload(spark, w, day_request(root, "2026-01-15", "error"), counters=counters)
+    with pytest.raises(u.UnloadError):
+        u.unload(spark, w, u.UnloadRequest("t", root), counters=counters)
+    got = sorted(((p[1], p[2]) for p in counters.points), key=repr)
+    assert got == sorted(
+        [
+            ("Invocation count", "demo.t"),
+            ("Invocation count", "demo.t"),
+            ("Invocation errors", None),
+            ("Invocation errors", "demo.t"),
+        ],
+        key=repr,
+    )
+    assert counters.frame(spark).count() == 4
+
+
+def test_staging_folders_are_emptied_after_commit(spark, source, root):
+    w = wh(source)
+    for _ in range(2):
+        u.unload(spark, w, day_request(root, "2026-01-15"))
+    assert os.listdir(f"{root}/_staging") == []
