@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakeshift.functions.hints import broadcast_if_small
 from lakeshift.functions.timeparts import seconds_between, utc_date, utc_hour
 
 FINAL_STATES = ("SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED")
@@ -313,14 +314,14 @@ def late_rows_needing_reunload(
 ) -> DataFrame:
     """Exported days that received warehouse rows after their last successful export.
 
-    The per-day export table has at most one row per calendar day, so it is broadcast; the
-    snapshot table is scanned once and counted with partial aggregation.
+    The per-day export table has at most one row per calendar day, so it is broadcast after a
+    size check; the snapshot table is scanned once and counted with partial aggregation.
     """
     last_export = exported_days(defaults, events, table).groupBy("snapshot_day").agg(
         F.max("succeeded_at").alias("last_export_at")
     )
     late = snapshots.select("snapshot_day", "loaded_at").join(
-        F.broadcast(last_export), "snapshot_day", "inner"
+        broadcast_if_small(last_export), "snapshot_day", "inner"
     ).where(F.col("loaded_at") > F.col("last_export_at"))
     return late.groupBy("snapshot_day", "last_export_at").agg(F.count(F.lit(1)).alias("late_rows")).select(
         "snapshot_day", "last_export_at", "late_rows"

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshift.functions.hints import broadcast_if_small
 from lakeshift.functions.labels import escape_label_py
 from lakeshift.functions.names import is_identifier
 from lakeshift.functions.secrets import redact_passwords_py
@@ -462,10 +463,10 @@ def unload_backfill(
     )
     if isinstance(key_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         requested = requested.withColumn("__key", F.to_date(F.col(label_col), "yyyy-MM-dd").cast(key_type))
-    # One row per requested day: a size known before the job starts, so it is broadcast.
+    # One row per requested day: its size is known before the job starts.
     slice_df = (
         source.where(F.col(column).isin(*literals))
-        .join(F.broadcast(requested), F.col(column) == F.col("__key"), "inner")
+        .join(broadcast_if_small(requested, rows=len(todo)), F.col(column) == F.col("__key"), "inner")
         .drop("__key")
         .hint("rebalance", label_col)
     )
