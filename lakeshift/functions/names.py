@@ -2,9 +2,6 @@
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A letter or '_' followed by letters, digits or '_', any case, no trimming.
 IDENTIFIER_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
 # Exactly two identifiers joined by one '.'.
@@ -17,12 +14,3 @@ def is_identifier(name: str | None) -> bool:
     """True for a plain SQL identifier, checked on the driver."""
     return name is not None and _IDENTIFIER.match(name) is not None
 
-
-def identifier_col(c) -> Column:
-    column = F.col(c) if isinstance(c, str) else c
-    return column.rlike(IDENTIFIER_PATTERN)
-
-
-def table_name_col(c) -> Column:
-    column = F.col(c) if isinstance(c, str) else c
-    return column.rlike(TABLE_NAME_PATTERN)

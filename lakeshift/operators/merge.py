@@ -18,18 +18,6 @@ from lakeshift.operators.snapshots import DAY, ORDER
 DELTAS = "deltas"
 
 
-def _delta_dir(state_dir: str, day) -> str:
-    return f"{state_dir.rstrip('/')}/{DELTAS}/day={day.isoformat()}"
-
-
-def day_rows(snapshots: DataFrame, day) -> DataFrame:
-    """One row per order present on ``day``: the one with the greatest ``loaded_at``."""
-    cols = snapshots.columns
-    rows = snapshots.where(F.col(DAY) == F.lit(day))
-    picked = rows.groupBy(ORDER).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != ORDER]), F.col("loaded_at")).alias("row")
-    )
-    return picked.select(ORDER, "row.*").select(*cols)
 
 
 def apply_day(snapshots: DataFrame, state_dir: str, day) -> None:

@@ -261,12 +261,6 @@ def exported_days(defaults: DataFrame, events: DataFrame, table: str) -> DataFra
     )
 
 
-def calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    """One row per day from ``first`` to ``last``, inclusive."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day"))).alias("day")
-    )
-
 
 def export_gaps(
     spark: SparkSession,

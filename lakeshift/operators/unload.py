@@ -549,13 +549,6 @@ def key_column_from_schema(schema: T.StructType, key: str) -> str:
     raise UnloadError("read", f"column {key!r} is not in the schema")
 
 
-def with_day_key(df: DataFrame, key: str = DEFAULT_PARTITION_KEY) -> DataFrame:
-    """The source rows as a day unload reads them back: plus ``<key>_key`` equal to the key."""
-    return df.withColumn(f"{key}_key", F.col(key))
-
-
-def day_key_column(key: str = DEFAULT_PARTITION_KEY) -> Column:
-    return F.col(f"{key}_key")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -47,3 +47,16 @@ def test_order_history_shuffles_once_on_order_id(spark, job):
     text = plan(job(spark, data_dir("sf0.01")))
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("order_id" in line for line in exchanges)
+
+
+def test_handler_counts_one_invocation_per_request_and_one_error_per_rejection(spark):
+    from lakeshift.plans.requests import handle_requests, handler_counters
+
+    requests = jobs.table(spark, data_dir("odd"), "unload_requests")
+    decisions = handle_requests(requests)
+    points = handler_counters(requests)
+    distinct = decisions.count()
+    rejected = decisions.where(~decisions["launched"]).count()
+    counts = {r["metric_name"]: r["count"] for r in points.groupBy("metric_name").count().collect()}
+    assert counts == {"Invocation count": distinct, "Error": rejected} if rejected else {"Invocation count": distinct}
+    assert points.where(points["table_name"].isNotNull()).count() == 0
