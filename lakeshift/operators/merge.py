@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.lakefs import LakeFS
-from lakeshift.operators.snapshots import DAY, ORDER
+from lakeshift.operators.snapshots import DAY, ORDER, latest_row
 
 DELTAS = "deltas"
 
@@ -55,9 +55,7 @@ def apply_days(snapshots: DataFrame, state_dir: str, days: list | None = None) -
     rows = snapshots.where(F.col(DAY).isNotNull())
     if days is not None:
         rows = rows.where(F.col(DAY).isin(*[F.lit(d) for d in days]))
-    picked = rows.groupBy(ORDER, DAY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c not in (ORDER, DAY)]), F.col("loaded_at")).alias("row")
-    )
+    picked = rows.groupBy(ORDER, DAY).agg(latest_row(cols).alias("row"))
     deltas = picked.select(ORDER, DAY, "row.*").select(*cols).withColumn(
         "day", F.date_format(F.col(DAY), "yyyy-MM-dd")
     )
