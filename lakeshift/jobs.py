@@ -160,6 +160,11 @@ def export_freshness(spark, tables_dir, tables=(ORDERS, PAYMENTS), span_end=SPAN
     return runs.export_freshness(spark, defaults, table(spark, tables_dir, "run_events"), list(tables), span_end)
 
 
+def export_latency(spark, tables_dir, tables=(ORDERS, PAYMENTS)):
+    defaults = req.request_defaults(table(spark, tables_dir, "unload_requests"))
+    return runs.export_latency(defaults, table(spark, tables_dir, "run_events"), list(tables))
+
+
 def late_rows_needing_reunload(spark, tables_dir, source=ORDERS):
     defaults = req.request_defaults(table(spark, tables_dir, "unload_requests"))
     return runs.late_rows_needing_reunload(

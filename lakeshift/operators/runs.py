@@ -322,6 +322,28 @@ def late_rows_needing_reunload(
     )
 
 
+def export_latency(defaults: DataFrame, events: DataFrame, tables: list[str]) -> DataFrame:
+    """Per table and exported day: hours from the end of that UTC day to its first successful export.
+
+    A negative value means the day was exported before it was over (an early partial copy).
+    """
+    done = None
+    for table in tables:
+        part = exported_days(defaults, events, table)
+        done = part if done is None else done.union(part)
+    first = done.groupBy("table_name", "snapshot_day").agg(
+        F.min("succeeded_at").alias("first_success_at"), F.count(F.lit(1)).alias("successful_runs")
+    )
+    day_end_micros = (F.unix_date(F.col("snapshot_day")) + 1).cast("bigint") * F.lit(86_400_000_000)
+    return first.select(
+        "table_name",
+        "snapshot_day",
+        "first_success_at",
+        "successful_runs",
+        ((F.unix_micros("first_success_at") - day_end_micros) / F.lit(3_600_000_000.0)).alias("latency_hours"),
+    )
+
+
 # ---------------------------------------------------------------- counters
 
 
@@ -589,3 +611,9 @@ SELECT * FROM (
 WHERE requests <> 0 OR handler_invocations <> 0 OR job_invocations <> 0 OR job_errors <> 0
    OR runs_started <> 0 OR runs_failed <> 0
 """
+
+EXPORT_LATENCY_SQL = _OUTCOMES_CTE + _EXPORTED_CTE + """
+SELECT table_name, day AS snapshot_day, min(succeeded_at) AS first_success_at, count(*) AS successful_runs,
+       (epoch_us(min(succeeded_at)) - epoch_us(day + INTERVAL 1 DAY)) / 3600e6 AS latency_hours
+FROM exported WHERE table_name IN ('demo_master.orders', 'demo_master.payments') GROUP BY table_name, day
+"""
