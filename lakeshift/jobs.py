@@ -207,6 +207,15 @@ def lake_storage_by_table(spark, tables_dir):
     return lake_listing.lake_storage_by_table(table(spark, tables_dir, "lake_objects"))
 
 
+def lake_export_drift(spark, tables_dir):
+    """Day directories in the lake listing against day targets of requests whose run succeeded."""
+    requests = table(spark, tables_dir, "unload_requests")
+    targets = req.resolve_targets(req.request_defaults(requests)).where(F.col("is_day"))
+    succeeded = runs.run_summary(table(spark, tables_dir, "run_events")).where(F.col("outcome") == "SUCCEEDED")
+    exported = targets.join(succeeded.select("request_id").distinct(), "request_id", "left_semi")
+    return lake_listing.lake_export_drift(table(spark, tables_dir, "lake_objects"), exported)
+
+
 # ---------------------------------------------------------------- source checks
 
 

@@ -127,6 +127,36 @@ def lake_storage_by_table(lake_objects: DataFrame) -> DataFrame:
     )
 
 
+def day_directories(lake_objects: DataFrame) -> DataFrame:
+    """Every listed day directory as a full path ending in '/', the form request targets take."""
+    objects = parse_objects(lake_objects).where(F.col("in_day_dir"))
+    first_rest = F.concat(F.col("key_name"), F.lit("="), F.col("label"))
+    return objects.select(F.concat(F.col("table_dir"), first_rest, F.lit("/")).alias("target")).distinct()
+
+
+def lake_export_drift(lake_objects: DataFrame, exported_targets: DataFrame) -> DataFrame:
+    """Day directories the lake holds against day targets that successful runs wrote.
+
+    ``exported_targets`` has one ``target`` column. Status: 'ok' when both agree,
+    'missing_from_lake' for an exported day with no directory (deleted or never committed),
+    'not_exported' for a directory no successful run explains (written by hand or by a run
+    whose failure left files).
+    """
+    listed = day_directories(lake_objects).withColumn("in_lake", F.lit(True))
+    exported = exported_targets.select("target").distinct().withColumn("exported", F.lit(True))
+    both = listed.join(exported, "target", "full_outer").select(
+        "target",
+        F.coalesce(F.col("in_lake"), F.lit(False)).alias("in_lake"),
+        F.coalesce(F.col("exported"), F.lit(False)).alias("exported"),
+    )
+    status = (
+        F.when(F.col("in_lake") & F.col("exported"), "ok")
+        .when(F.col("exported"), "missing_from_lake")
+        .otherwise("not_exported")
+    )
+    return both.withColumn("status", status)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PARSED_CTE = """
@@ -184,3 +214,7 @@ FROM f
 WHERE NOT (starts_with(last, '_') AND NOT starts_with(last, '_temporary'))
   AND (temporary OR (size_bytes = 0 AND NOT starts_with(last, '_') AND NOT starts_with(last, '.')))
 """
+
+DAY_DIRECTORIES_SQL = _PARSED_CTE + """
+SELECT DISTINCT table_dir || rest[1] || '/' AS target FROM f WHERE in_day_dir
+"""

@@ -149,3 +149,21 @@ def test_volume_anomalies_brute_force(spark):
             assert got[day]["expected_rows"] == pytest.approx(mean)
             flagged = len(history) >= 7 and sd > 0 and abs(n - mean) / sd > 3.0
             assert got[day]["is_anomaly"] == flagged
+
+
+def test_lake_export_drift_brute_force(spark):
+    folder = data_dir("sf0.01")
+    con = duck(folder)
+    listed = {t for (t,) in con.sql(lake_listing.DAY_DIRECTORIES_SQL).fetchall()}
+    from lakeshift.plans import requests as req_sql
+
+    targets = {r[0]: (r[1], r[2]) for r in con.sql(req_sql.TARGET_PATH_RESOLUTION_SQL).fetchall()}
+    succeeded = {
+        r[0] for r in con.sql(runs._OUTCOMES_CTE + "SELECT request_id FROM outcomes WHERE outcome = 'SUCCEEDED'").fetchall()
+    }
+    exported = {t for rid, (t, is_day) in targets.items() if is_day and rid in succeeded}
+    got = {r["target"]: r["status"] for r in jobs.lake_export_drift(spark, folder).collect()}
+    want = {t: "ok" if t in listed and t in exported else ("missing_from_lake" if t in exported else "not_exported")
+            for t in listed | exported}
+    assert got == want
+    assert set(got.values()) >= {"ok"}
