@@ -123,6 +123,10 @@ def retry_outcomes(spark, tables_dir):
     return runs.retry_outcomes(table(spark, tables_dir, "run_events"))
 
 
+def run_error_classes(spark, tables_dir):
+    return runs.run_error_classes(table(spark, tables_dir, "run_events"))
+
+
 def top_failing_tables(spark, tables_dir, top_n: int = 10):
     return runs.top_failing_tables(table(spark, tables_dir, "run_events"), top_n)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeshift.functions.hints import broadcast_if_small
+from lakeshift.functions.secrets import redact_passwords
 from lakeshift.functions.timeparts import seconds_between, utc_date, utc_hour
 
 FINAL_STATES = ("SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED")
@@ -344,6 +345,52 @@ def export_latency(defaults: DataFrame, events: DataFrame, tables: list[str]) ->
     )
 
 
+# Error classes of failed attempts, tried in this order; the first pattern that matches names it.
+ERROR_CLASSES = [
+    ("missing_column", r"ERROR: column .* does not exist"),
+    ("bad_day_value", r"invalid input syntax for type date"),
+    ("source_read", r"^Source read failed"),
+    ("unset_default", r"TypeError: cannot concatenate"),
+    ("default_day", r"has no attribute 'now'"),
+    ("bad_table_name", r"IndexError: list index out of range"),
+    ("bad_mode", r"unknown save mode"),
+    ("target_exists", r"[Pp]ath already exists"),
+    ("out_of_memory", r"OutOfMemoryError"),
+    ("timeout", r"^Timeout"),
+]
+
+
+def error_class(message: Column) -> Column:
+    out = F.lit("other")
+    for name, pattern in reversed(ERROR_CLASSES):
+        out = F.when(message.rlike(pattern), name).otherwise(out)
+    return out
+
+
+def run_error_classes(events: DataFrame) -> DataFrame:
+    """Failed attempts per job and error class, with when each class was seen and an example.
+
+    An attempt counts once per class even when its error event was delivered twice. The
+    example is the smallest redacted message of the class, so it is stable and holds no
+    password.
+    """
+    errors = events.where(F.col("error_message").isNotNull()).select(
+        "job_name",
+        "run_id",
+        "attempt",
+        "event_time",
+        error_class(F.col("error_message")).alias("error_class"),
+        redact_passwords("error_message").alias("message"),
+    )
+    return errors.groupBy("job_name", "error_class").agg(
+        F.count_distinct("run_id", "attempt").alias("failed_attempts"),
+        F.count_distinct("run_id").alias("runs"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        F.min("message").alias("example"),
+    )
+
+
 # ---------------------------------------------------------------- counters
 
 

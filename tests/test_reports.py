@@ -167,3 +167,22 @@ def test_lake_export_drift_brute_force(spark):
             for t in listed | exported}
     assert got == want
     assert set(got.values()) >= {"ok"}
+
+
+def test_run_error_classes_brute_force(spark):
+    folder = data_dir("odd")
+    con = duck(folder)
+    events = con.sql(
+        "SELECT job_name, run_id, attempt, event_time, error_message FROM run_events WHERE error_message IS NOT NULL"
+    ).fetchall()
+    want = collections.defaultdict(lambda: [set(), set()])
+    for job, run, attempt, _, message in events:
+        name = next((n for n, p in runs.ERROR_CLASSES if re.search(p, message)), "other")
+        want[(job, name)][0].add((run, attempt))
+        want[(job, name)][1].add(run)
+    got = {(r["job_name"], r["error_class"]): (r["failed_attempts"], r["runs"], r["example"])
+           for r in jobs.run_error_classes(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, (attempts, run_ids) in want.items():
+        assert got[key][0] == len(attempts) and got[key][1] == len(run_ids)
+        assert "password=****" in got[key][2] or "password=" not in got[key][2]
