@@ -429,7 +429,7 @@ def merge_current_orders(spark, tables_dir, state_dir=None, source=ORDERS):
     return merge_days(spark, warehouse(spark, tables_dir).read(source), state_dir or scratch_dir(spark, "merge"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 SECRET_REDACTION_SQL = r"""
 SELECT 'request' AS kind, CAST(request_id AS VARCHAR) AS record_id,

@@ -53,7 +53,7 @@ def schema_drift_report(columns: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 CSV_TYPE_COMPATIBILITY_SQL = """
 SELECT table_schema, table_name, column_name,

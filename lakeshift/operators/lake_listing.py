@@ -157,7 +157,7 @@ def lake_export_drift(lake_objects: DataFrame, exported_targets: DataFrame) -> D
     return both.withColumn("status", status)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _PARSED_CTE = """
 WITH o AS (SELECT DISTINCT ON (object_key) * FROM lake_objects),

@@ -68,7 +68,7 @@ def labelled_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def failure_pipeline() -> Pipeline:
+def failure_model_stages() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                             handleInvalid="keep")
@@ -90,7 +90,7 @@ def run_failure_model(requests: DataFrame, events: DataFrame, train_fraction: fl
     ).first()["c"]
     is_train = F.unix_micros("received_at") <= F.lit(cutoff)
     train = data.where(is_train & F.col("label").isNotNull())
-    fitted = failure_pipeline().fit(train)
+    fitted = failure_model_stages().fit(train)
     featured = PipelineModel(fitted.stages[:-1]).transform(data)
     probability = logistic_probability(fitted.stages[-1], vector_to_array("features"))
     return featured.select(

@@ -474,7 +474,7 @@ def counter_reconciliation(requests: DataFrame, points: DataFrame, events: DataF
     return total.where(nonzero)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _RUNS_CTE = """
 WITH ev AS (SELECT DISTINCT run_id, request_id, job_name, attempt, job_run_state, event_time FROM run_events),

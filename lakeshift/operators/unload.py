@@ -551,7 +551,7 @@ def key_column_from_schema(schema: T.StructType, key: str) -> str:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _ORDER_COLUMNS = (
     "order_id, snapshot_day, customer_id, order_status, total_amount, currency, item_count, ordered_at, "

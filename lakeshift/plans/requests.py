@@ -285,7 +285,7 @@ def duplicate_append_risk(requests: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _CHECKED_CTE = r"""
 WITH req AS (SELECT DISTINCT ON (request_id) * FROM unload_requests),

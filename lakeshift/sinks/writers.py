@@ -131,7 +131,7 @@ def read_files(
     return reader.load(path)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 SINK_PAYMENTS_ROUND_TRIP_SQL = "SELECT * FROM payment_rows"
 

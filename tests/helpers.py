@@ -1,4 +1,4 @@
-"""Helpers for comparing query results with reference SQL run by DuckDB."""
+"""Helpers for comparing query results with equivalent SQL run by DuckDB."""
 
 from __future__ import annotations
 
