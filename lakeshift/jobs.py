@@ -203,6 +203,10 @@ def lake_small_files_report(spark, tables_dir):
     return lake_listing.lake_small_files_report(table(spark, tables_dir, "lake_objects"))
 
 
+def lake_compaction_plan(spark, tables_dir):
+    return lake_listing.lake_compaction_plan(table(spark, tables_dir, "lake_objects"))
+
+
 def lake_cleanup_candidates(spark, tables_dir):
     return lake_listing.lake_cleanup_candidates(table(spark, tables_dir, "lake_objects"))
 

@@ -127,6 +127,27 @@ def lake_storage_by_table(lake_objects: DataFrame) -> DataFrame:
     )
 
 
+def lake_compaction_plan(
+    lake_objects: DataFrame, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = 128 * 1024 * 1024
+) -> DataFrame:
+    """What rewriting the small files of each flagged directory would give.
+
+    For every group the small-files report lists: the files a rewrite into files of
+    ``target_bytes`` would leave (at least one), the files it saves and the bytes it moves.
+    """
+    small = lake_small_files_report(lake_objects, small_bytes)
+    files_after = F.greatest(F.ceil(F.col("small_bytes") / F.lit(float(target_bytes))), F.lit(1)).cast("bigint")
+    return small.select(
+        "table_dir",
+        "key_name",
+        "label",
+        "small_files",
+        files_after.alias("files_after"),
+        (F.col("small_files") - files_after).alias("files_saved"),
+        F.col("small_bytes").alias("bytes_moved"),
+    )
+
+
 def day_directories(lake_objects: DataFrame) -> DataFrame:
     """Every listed day directory as a full path ending in '/', the form request targets take."""
     objects = parse_objects(lake_objects).where(F.col("in_day_dir"))

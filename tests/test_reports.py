@@ -186,3 +186,17 @@ def test_run_error_classes_brute_force(spark):
     for key, (attempts, run_ids) in want.items():
         assert got[key][0] == len(attempts) and got[key][1] == len(run_ids)
         assert "password=****" in got[key][2] or "password=" not in got[key][2]
+
+
+def test_lake_compaction_plan_follows_the_small_files_report(spark):
+    folder = data_dir("sf0.01")
+    small = {
+        (r["table_dir"], r["key_name"], r["label"]): (r["small_files"], r["small_bytes"])
+        for r in jobs.lake_small_files_report(spark, folder).collect()
+    }
+    plan = jobs.lake_compaction_plan(spark, folder).collect()
+    assert len(plan) == len(small)
+    for r in plan:
+        files, size = small[(r["table_dir"], r["key_name"], r["label"])]
+        after = max(1, -(-size // (128 * 1024 * 1024)))
+        assert (r["small_files"], r["files_after"], r["files_saved"], r["bytes_moved"]) == (files, after, files - after, size)
