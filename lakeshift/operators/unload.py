@@ -292,12 +292,19 @@ def write_unload(
     options: Mapping[str, str] | None = None,
     token: str | None = None,
     on_staged: Callable[[str, int], None] | None = None,
+    staged_commit: bool = True,
 ) -> int:
-    """Write a slice to its target under the request's mode; return the rows written."""
+    """Write a slice to its target under the request's mode; return the rows written.
+
+    With ``staged_commit=False`` the write goes straight to the target through Spark's commit
+    protocol (for object stores where a rename copies data and a committer is configured).
+    """
     target = location(unload.target)
     check_writable(df, unload.file_format)
     if unload.write_mode == "overwrite":
         return write_frame(df, target, unload.file_format, "overwrite", options)
+    if not staged_commit:
+        return write_frame(df, target, unload.file_format, "append", options)
     staged = stage_path(unload, location, token or uuid.uuid4().hex)
     rows = write_frame(df, staged, unload.file_format, "errorifexists", options)
     if on_staged is not None:
@@ -343,6 +350,7 @@ def unload(
     location: Callable[[str], str] = identity_location,
     options: Mapping[str, str] | None = None,
     counters: Counters | None = None,
+    staged_commit: bool = True,
 ) -> UnloadResult:
     """Copy a table, or one day of it, into the lake under the request's format and save mode.
 
@@ -360,7 +368,7 @@ def unload(
         counters.add("Invocation count", resolved.table)
     try:
         df = source_slice(warehouse, resolved)
-        return execute_unload(spark, resolved, df, location=location, options=options)
+        return execute_unload(spark, resolved, df, location=location, options=options, staged_commit=staged_commit)
     except UnloadError:
         if counters is not None:
             counters.add("Invocation errors", resolved.table)
@@ -376,6 +384,7 @@ def execute_unload(
     options: Mapping[str, str] | None = None,
     token: str | None = None,
     on_staged: Callable[[str, int], None] | None = None,
+    staged_commit: bool = True,
 ) -> UnloadResult:
     fs = LakeFS(spark)
     target_exists = fs.exists(location(resolved.target))
@@ -387,7 +396,9 @@ def execute_unload(
     if conflict:
         raise UnloadError("write", conflict)
     try:
-        rows = write_unload(df, resolved, fs, location, options, token=token, on_staged=on_staged)
+        rows = write_unload(
+            df, resolved, fs, location, options, token=token, on_staged=on_staged, staged_commit=staged_commit
+        )
     except UnloadError:
         raise
     except WriteError as exc:

@@ -18,14 +18,18 @@ ORIGINAL = [(1, DAY, "a", TS), (2, DAY, " b ", None), (2, DAY, " b ", None), (3,
 CHANGED = [(10, DAY, "c,\"d\"", TS), (11, dt.date(2026, 1, 16), "e\nf", None)]
 
 CASES = list(itertools.product(["parquet", "orc", "csv"], ["append", "overwrite", "ignore", "error"], [False, True], [False, True]))
+# Direct writes (no staging folder) on Parquet for the modes that stage otherwise.
+DIRECT = [("parquet", mode, is_day, present) for mode in ("append", "ignore", "error") for is_day in (False, True)
+          for present in (False, True)]
+ALL = [case + (True,) for case in CASES] + [case + (False,) for case in DIRECT]
 
 
 def counted(rows):
     return collections.Counter(tuple(r) for r in rows)
 
 
-@pytest.mark.parametrize("fmt,mode,is_day,present", CASES)
-def test_save_mode_matrix(spark, tmp_path, fmt, mode, is_day, present):
+@pytest.mark.parametrize("fmt,mode,is_day,present,staged", ALL)
+def test_save_mode_matrix(spark, tmp_path, fmt, mode, is_day, present, staged):
     root = str(tmp_path / "lake")
     original = spark.createDataFrame(ORIGINAL, SCHEMA)
     changed = spark.createDataFrame(CHANGED, SCHEMA)
@@ -41,13 +45,14 @@ def test_save_mode_matrix(spark, tmp_path, fmt, mode, is_day, present):
         return df.where(F.col("snapshot_day") == DAY) if is_day else df
 
     if present:
-        u.unload(spark, Warehouse.from_frames({"demo.t": original}), request("append"), options=options)
+        u.unload(spark, Warehouse.from_frames({"demo.t": original}), request("append"), options=options,
+                 staged_commit=staged)
     second = Warehouse.from_frames({"demo.t": changed})
     if present and mode == "error":
         with pytest.raises(u.UnloadError):
-            u.unload(spark, second, request(mode), options=options)
+            u.unload(spark, second, request(mode), options=options, staged_commit=staged)
     else:
-        u.unload(spark, second, request(mode), options=options)
+        u.unload(spark, second, request(mode), options=options, staged_commit=staged)
 
     if not present or mode == "overwrite":
         expected = slice_of(changed).collect()
