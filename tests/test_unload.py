@@ -258,3 +258,17 @@ def test_staging_folders_are_emptied_after_commit(spark, source, root):
     for _ in range(2):
         u.unload(spark, w, day_request(root, "2026-01-15"))
     assert os.listdir(f"{root}/_staging") == []
+
+
+def test_a_date_against_a_timestamp_key_matches_midnight_only(spark):
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 15, 0, 0)), (2, dt.datetime(2026, 1, 15, 10, 0)), (3, None)],
+        "id int, ts timestamp_ntz",
+    )
+    assert [r["id"] for r in u.filter_partition_equals(df, "TS", "2026-01-15").collect()] == [1]
+
+
+def test_upper_case_format_is_lower_cased(spark, source, root):
+    u.unload(spark, wh(source), u.UnloadRequest("demo.t", root, file_format="PARQUET", write_mode="Overwrite"))
+    assert os.path.isdir(f"{root}/demo/parquet/t")
+    assert spark.read.parquet(f"{root}/demo/parquet/t").count() == len(ROWS)
