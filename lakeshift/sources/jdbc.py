@@ -44,6 +44,20 @@ def read_jdbc_table(
         raise JdbcError(redact_passwords_py(f"cannot read {table} from {url}: {exc}")) from exc
 
 
+def read_jdbc_query(
+    spark: SparkSession, url: str, query: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows of the caller's own SQL, run by the database (a join or a view it does not have).
+
+    Spark's filters on the result are pushed into an outer query around it. A query cannot
+    be range-split; for bulk reads use :func:`read_jdbc_parallel` on a table or view.
+    """
+    try:
+        return _reader(spark, url, options).option("query", query).load()
+    except Exception as exc:
+        raise JdbcError(redact_passwords_py(f"query failed on {url}: {exc}")) from exc
+
+
 def read_jdbc_pushdown(
     spark: SparkSession,
     url: str,
@@ -70,9 +84,9 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str, option
     if not is_identifier(column):
         raise JdbcError(f"not a column name: {column!r}")
     quoted = f'"{column}"'
-    bounds_sql = f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}"
+    bounds_sql = f'SELECT MIN({quoted}) AS "lo", MAX({quoted}) AS "hi" FROM {table}'
     row = _reader(spark, url, options).option("query", bounds_sql).load().first()
-    return row["LO"] if "LO" in row.asDict() else row["lo"], row["HI"] if "HI" in row.asDict() else row["hi"]
+    return row["lo"], row["hi"]
 
 
 def read_jdbc_parallel(

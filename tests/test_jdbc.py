@@ -55,3 +55,11 @@ def test_errors_never_carry_the_password(spark):
     with pytest.raises(Exception) as err:
         jdbc.read_jdbc_table(spark, url, "missing").count()
     assert "hunter2" not in str(err.value)
+
+
+def test_a_callers_query_runs_in_the_database(spark, derby):
+    url, orders = derby
+    sql = 'SELECT "currency", COUNT(*) AS "n" FROM orders_v GROUP BY "currency"'
+    got = {r["currency"]: r["n"] for r in jdbc.read_jdbc_query(spark, url, sql).collect()}
+    want = {r["currency"]: r["count"] for r in orders.groupBy("currency").count().collect()}
+    assert got == want
