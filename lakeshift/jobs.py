@@ -10,6 +10,7 @@ serves ``demo_master.orders`` from ``order_snapshots`` and ``demo_master.payment
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,14 +347,17 @@ def unload_partition(
     )
 
 
-def export_all_formats(spark, tables_dir, lake_root=None, source=ORDERS):
-    """One full copy per format, each read back and compared with the source as a multiset."""
+def export_all_formats(spark, tables_dir, lake_root=None, source=ORDERS, parallelism: int = 3):
+    """One full copy per format, each read back and compared with the source as a multiset.
+
+    The copies go to separate directories, so they run as concurrent Spark jobs.
+    """
     root = _lake(spark, lake_root, "all-formats")
     wh = warehouse(spark, tables_dir)
     df = wh.read(source)
     schema_name, _, table_name = source.partition(".")
-    rows = []
-    for file_format in writers.FORMATS:
+
+    def copy(file_format: str) -> tuple:
         write_options = writers.LOSSLESS_CSV_WRITE if file_format == "csv" else None
         read_options = writers.LOSSLESS_CSV_READ if file_format == "csv" else None
         unload_ops.unload(
@@ -361,18 +365,12 @@ def export_all_formats(spark, tables_dir, lake_root=None, source=ORDERS):
         )
         rel = f"{schema_name}/{file_format}/{table_name}"
         back = writers.read_files(spark, f"{root}/{rel}", file_format, df.schema, read_options)
-        expected = df
-        if file_format == "csv":
-            expected = df.select(
-                *[
-                    F.when(F.col(f.name) == "\\N", F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-                    if f.dataType.simpleString() == "string"
-                    else F.col(f.name)
-                    for f in df.schema.fields
-                ]
-            )
+        expected = writers.as_csv_reads_back(df) if file_format == "csv" else df
         count, same = reconcile.compare(expected, back)
-        rows.append((file_format, rel, count, same))
+        return (file_format, rel, count, same)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(copy, writers.FORMATS))
     return spark.createDataFrame(rows, "file_format string, dir string, row_count bigint, same_rows boolean")
 
 

@@ -115,6 +115,19 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "append", options: Mappin
     return write_frame(df, path, "parquet", normalize_mode(mode), options)
 
 
+def as_csv_reads_back(df: DataFrame) -> DataFrame:
+    """``df`` as a lossless CSV copy of it reads back: text that is exactly ``\\N`` becomes null."""
+    null_text = LOSSLESS_CSV_WRITE["nullValue"]
+    return df.select(
+        *[
+            F.when(F.col(f.name) == null_text, F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def read_files(
     spark: SparkSession,
     path: str,
