@@ -35,10 +35,12 @@ SPAN_LAST = dt.date(2026, 6, 30)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The stored table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The warehouse tables the unload jobs export, served from the stored tables."""
     return Warehouse.from_files(spark, tables_dir, WAREHOUSE_TABLES)
 
 
@@ -50,6 +52,7 @@ def _lake(spark: SparkSession, lake_root: str | None, name: str) -> str:
 
 
 def request_dedup(spark, tables_dir):
+    """One row per request id: repeated deliveries of a request event are dropped."""
     return req.dedup_requests(table(spark, tables_dir, "unload_requests"))
 
 
@@ -61,26 +64,32 @@ def request_validation(spark, tables_dir, quarantine_path: str | None = None):
 
 
 def request_defaults(spark, tables_dir):
+    """Every valid request completed with its defaults, names split and case normalized."""
     return req.request_defaults(table(spark, tables_dir, "unload_requests"))
 
 
 def target_path_resolution(spark, tables_dir):
+    """The lake directory each valid request writes to, with day labels escaped."""
     return req.target_path_resolution(table(spark, tables_dir, "unload_requests"))
 
 
 def unload_request_handler(spark, tables_dir):
+    """The handler's decision per request: launch a named export job or reject it."""
     return req.handle_requests(table(spark, tables_dir, "unload_requests"))
 
 
 def job_name_registry(spark, tables_dir):
+    """Export job names in order of first appearance, flagged beyond the 25-job quota."""
     return req.job_name_registry(table(spark, tables_dir, "unload_requests"))
 
 
 def duplicate_append_risk(spark, tables_dir):
+    """Lake targets that two or more append requests write to, storing rows twice."""
     return req.duplicate_append_risk(table(spark, tables_dir, "unload_requests"))
 
 
 def backfill_plan(spark, tables_dir):
+    """What each valid day request would do against the listed lake: write, append, replace, skip or fail."""
     return req.backfill_plan(table(spark, tables_dir, "unload_requests"), table(spark, tables_dir, "lake_objects"))
 
 
@@ -109,34 +118,42 @@ def secret_redaction(spark, tables_dir):
 
 
 def latest_run_state(spark, tables_dir):
+    """The current state of every export run, from its state-change events."""
     return runs.latest_run_state(table(spark, tables_dir, "run_events"))
 
 
 def run_durations(spark, tables_dir):
+    """Start-to-final duration of every finished attempt of every run."""
     return runs.run_durations(table(spark, tables_dir, "run_events"))
 
 
 def run_failure_breakdown(spark, tables_dir):
+    """Runs per job by outcome: succeeded, failed, stopped or unfinished."""
     return runs.run_failure_breakdown(table(spark, tables_dir, "run_events"))
 
 
 def retry_outcomes(spark, tables_dir):
+    """Per job: failed first attempts, how many were retried, how many the retry recovered."""
     return runs.retry_outcomes(table(spark, tables_dir, "run_events"))
 
 
 def run_error_classes(spark, tables_dir):
+    """Failed attempts per job and error class, with when each class was seen."""
     return runs.run_error_classes(table(spark, tables_dir, "run_events"))
 
 
 def top_failing_tables(spark, tables_dir, top_n: int = 10):
+    """The jobs with the most failed or timed-out runs, ranked."""
     return runs.top_failing_tables(table(spark, tables_dir, "run_events"), top_n)
 
 
 def approx_run_duration_quantiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile attempt duration per job."""
     return runs.approx_run_duration_quantiles(table(spark, tables_dir, "run_events"))
 
 
 def concurrent_run_conflicts(spark, tables_dir):
+    """Pairs of runs of one job that were active at the same time."""
     return runs.concurrent_run_conflicts(table(spark, tables_dir, "run_events"))
 
 
@@ -146,31 +163,37 @@ def run_failure_model(spark, tables_dir):
 
 
 def run_duration_forecast(spark, tables_dir):
+    """Per job: a time-weighted forecast of the next run's duration and a timeout suggestion."""
     return models.run_duration_forecast(table(spark, tables_dir, "run_events"))
 
 
 def request_run_reconciliation(spark, tables_dir):
+    """Launched requests matched to the runs they started, and runs no request explains."""
     requests = table(spark, tables_dir, "unload_requests")
     launched = req.handle_requests(requests).where(F.col("launched")).select("request_id", "job_name")
     return runs.request_run_reconciliation(launched, table(spark, tables_dir, "run_events"), requests)
 
 
 def export_gaps(spark, tables_dir, tables=(ORDERS, PAYMENTS), first=SPAN_FIRST, last=SPAN_LAST):
+    """Days of each table in the span that no successful day export covers."""
     defaults = req.request_defaults(table(spark, tables_dir, "unload_requests"))
     return runs.export_gaps(spark, defaults, table(spark, tables_dir, "run_events"), list(tables), first, last)
 
 
 def export_freshness(spark, tables_dir, tables=(ORDERS, PAYMENTS), span_end=SPAN_LAST):
+    """The latest successfully exported day per table, and how far it lags the span's end."""
     defaults = req.request_defaults(table(spark, tables_dir, "unload_requests"))
     return runs.export_freshness(spark, defaults, table(spark, tables_dir, "run_events"), list(tables), span_end)
 
 
 def export_latency(spark, tables_dir, tables=(ORDERS, PAYMENTS)):
+    """Hours from the end of each exported day to its first successful export."""
     defaults = req.request_defaults(table(spark, tables_dir, "unload_requests"))
     return runs.export_latency(defaults, table(spark, tables_dir, "run_events"), list(tables))
 
 
 def late_rows_needing_reunload(spark, tables_dir, source=ORDERS):
+    """Exported days that received warehouse rows after their last successful export."""
     defaults = req.request_defaults(table(spark, tables_dir, "unload_requests"))
     return runs.late_rows_needing_reunload(
         warehouse(spark, tables_dir).read(source), defaults, table(spark, tables_dir, "run_events"), source
@@ -178,10 +201,12 @@ def late_rows_needing_reunload(spark, tables_dir, source=ORDERS):
 
 
 def invocation_counter_rollup(spark, tables_dir):
+    """Counter points rolled up to hourly totals per namespace, metric and table."""
     return runs.invocation_counter_rollup(table(spark, tables_dir, "metric_points"))
 
 
 def counter_reconciliation(spark, tables_dir):
+    """Per UTC day: requests received, counter totals and runs started or failed."""
     return runs.counter_reconciliation(
         table(spark, tables_dir, "unload_requests"),
         table(spark, tables_dir, "metric_points"),
@@ -193,26 +218,32 @@ def counter_reconciliation(spark, tables_dir):
 
 
 def mixed_layout_guard(spark, tables_dir):
+    """Lake tables that mix a full copy with day directories, or several keys."""
     return lake_listing.mixed_layout_guard(table(spark, tables_dir, "lake_objects"))
 
 
 def lake_partition_listing(spark, tables_dir):
+    """Every day directory with its decoded day value, data files, bytes and last change."""
     return lake_listing.lake_partition_listing(table(spark, tables_dir, "lake_objects"))
 
 
 def lake_small_files_report(spark, tables_dir):
+    """Day directories and table roots holding two or more small data files."""
     return lake_listing.lake_small_files_report(table(spark, tables_dir, "lake_objects"))
 
 
 def lake_compaction_plan(spark, tables_dir):
+    """What rewriting each flagged directory's small files into larger ones would give."""
     return lake_listing.lake_compaction_plan(table(spark, tables_dir, "lake_objects"))
 
 
 def lake_cleanup_candidates(spark, tables_dir):
+    """Leftovers of failed or aborted writes that can be deleted from the lake."""
     return lake_listing.lake_cleanup_candidates(table(spark, tables_dir, "lake_objects"))
 
 
 def lake_storage_by_table(spark, tables_dir):
+    """Objects and bytes per root, schema, format, table and storage class."""
     return lake_listing.lake_storage_by_table(table(spark, tables_dir, "lake_objects"))
 
 
@@ -229,47 +260,58 @@ def lake_export_drift(spark, tables_dir):
 
 
 def partition_row_counts(spark, tables_dir):
+    """Rows and distinct orders a day unload of each snapshot day would copy."""
     return snapshots.partition_row_counts(warehouse(spark, tables_dir).read(ORDERS))
 
 
 def source_duplicate_rows(spark, tables_dir):
+    """Rows stored more than once in the source, which every copy repeats."""
     return snapshots.source_duplicate_rows(warehouse(spark, tables_dir).read(ORDERS))
 
 
 def hot_key_skew_report(spark, tables_dir, top_n: int = 10):
+    """The customers holding the most snapshot rows, with their share."""
     return snapshots.hot_key_skew_report(warehouse(spark, tables_dir).read(ORDERS), "customer_id", top_n)
 
 
 def approx_distinct_customers_per_day(spark, tables_dir):
+    """Estimated distinct customers in each day's snapshot, within one percent."""
     return snapshots.approx_distinct_per_day(warehouse(spark, tables_dir).read(ORDERS))
 
 
 def orphan_payments(spark, tables_dir):
+    """Payments whose order is null or unknown to the orders table."""
     wh = warehouse(spark, tables_dir)
     return snapshots.orphan_payments(wh.read(PAYMENTS), wh.read(ORDERS))
 
 
 def snapshot_change_capture(spark, tables_dir):
+    """Inserts, updates and deletes per order between consecutive daily snapshots."""
     return snapshots.snapshot_change_capture(warehouse(spark, tables_dir).read(ORDERS))
 
 
 def order_status_history(spark, tables_dir):
+    """Validity intervals of each order's status, from its daily snapshots."""
     return snapshots.order_status_history(warehouse(spark, tables_dir).read(ORDERS))
 
 
 def csv_default_damage_report(spark, tables_dir):
+    """Values a default-option CSV copy of the orders table would alter or split."""
     return snapshots.csv_default_damage_report(warehouse(spark, tables_dir).read(ORDERS))
 
 
 def partition_volume_anomalies(spark, tables_dir):
+    """Days whose row count departs from the trailing normal volume."""
     return snapshots.partition_volume_anomalies(warehouse(spark, tables_dir).read(ORDERS))
 
 
 def csv_type_compatibility(spark, tables_dir):
+    """Whether CSV output can carry each catalog column, and why not."""
     return catalog.csv_type_compatibility(table(spark, tables_dir, "source_columns"))
 
 
 def schema_drift_report(spark, tables_dir):
+    """Days on which tables gained columns, with column counts before and after."""
     return catalog.schema_drift_report(table(spark, tables_dir, "source_columns"))
 
 
@@ -277,14 +319,17 @@ def schema_drift_report(spark, tables_dir):
 
 
 def scan_full_table(spark, tables_dir, source=ORDERS):
+    """Every row and column of a source table, with its own schema and column order."""
     return warehouse(spark, tables_dir).read(source)
 
 
 def filter_partition_equals(spark, tables_dir, source=PAYMENTS, key="booked_on", value="2026-03-31"):
+    """The rows whose key equals a value read as the key's type."""
     return unload_ops.filter_partition_equals(warehouse(spark, tables_dir).read(source), key, value)
 
 
 def sort_partition_key(spark, tables_dir, source=ORDERS, key="snapshot_day", first="2026-03-29", last="2026-03-31"):
+    """A slice of days ordered by its day key."""
     df = warehouse(spark, tables_dir).read(source)
     day = F.col(key)
     sliced = df.where(day.between(F.lit(dt.date.fromisoformat(first)), F.lit(dt.date.fromisoformat(last))))
@@ -307,15 +352,18 @@ def sink_csv(spark, tables_dir, source=ORDERS):
 
 
 def sink_csv_lossless(spark, tables_dir, source=ORDERS):
+    """A table written as lossless CSV and read back with the source schema."""
     df = warehouse(spark, tables_dir).read(source)
     return _round_trip(spark, df, "csv", writers.LOSSLESS_CSV_WRITE, writers.LOSSLESS_CSV_READ, "sink-csv-lossless")
 
 
 def sink_orc(spark, tables_dir, source=PAYMENTS):
+    """A table written as ORC and read back."""
     return _round_trip(spark, warehouse(spark, tables_dir).read(source), "orc", name="sink-orc")
 
 
 def sink_parquet(spark, tables_dir, source=PAYMENTS):
+    """A table written as Parquet and read back."""
     return _round_trip(spark, warehouse(spark, tables_dir).read(source), "parquet", name="sink-parquet")
 
 
@@ -393,6 +441,7 @@ def export_reconciliation(spark, tables_dir, lake_root=None, source=ORDERS, key=
 
 
 def reconcile_days(source: DataFrame, lake: DataFrame, key: str) -> DataFrame:
+    """Per day: rows in the source and in the lake, and whether they match as multisets."""
     return reconcile.compare_by(source, lake.select(*source.columns), key).select(
         F.col(key).alias("snapshot_day"),
         F.col("expected_rows").alias("source_rows"),
@@ -423,6 +472,7 @@ def unload_batch_ledger(spark, tables_dir):
 
 
 def unload_metrics(spark, tables_dir):
+    """Invocations, failures, skips and rows written per table from a batch's ledger."""
     return batch_ops.unload_metrics(unload_batch(spark, tables_dir))
 
 
