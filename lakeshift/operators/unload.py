@@ -205,14 +205,15 @@ def filter_partition_equals(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def sort_partition_key(df: DataFrame, key: str) -> DataFrame:
-    """Order rows by the day key, ascending.
+    """Order rows by the day key, ascending, and by nothing else.
 
-    A hash of the row breaks ties inside a key, so that the range partitioning behind the sort
-    can split a heavy day over several tasks; only the key order is promised.
+    Rows are range-partitioned on the key with a row hash as a tie-break, so a heavy day can
+    spread over several partitions, then sorted within each partition by the key alone. The
+    partitions follow each other in key order, so the whole output is in key order.
     """
     column = key_column(df, key)
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.orderBy(F.col(column).asc(), spread)
+    return df.repartitionByRange(F.col(column).asc(), spread).sortWithinPartitions(F.col(column).asc())
 
 
 def source_slice(warehouse: Warehouse, unload: ResolvedUnload) -> DataFrame:

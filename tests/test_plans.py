@@ -60,3 +60,23 @@ def test_handler_counts_one_invocation_per_request_and_one_error_per_rejection(s
     counts = {r["metric_name"]: r["count"] for r in points.groupBy("metric_name").count().collect()}
     assert counts == {"Invocation count": distinct, "Error": rejected} if rejected else {"Invocation count": distinct}
     assert points.where(points["table_name"].isNotNull()).count() == 0
+
+
+def test_sorted_slice_is_in_key_order_and_spreads_a_heavy_day(spark):
+    import datetime as dt
+
+    from lakeshift.operators import unload as u
+
+    day = dt.date(2026, 1, 1)
+    heavy = [(i, day) for i in range(3000)] + [(i, dt.date(2026, 1, 2)) for i in range(10)] + [(1, None)]
+    df = spark.createDataFrame(heavy, "id int, snapshot_day date").repartition(4)
+    # At this size AQE would merge all range partitions into one; real partitions stay apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = u.sort_partition_key(df, "snapshot_day")
+        days = [r["snapshot_day"] for r in out.collect()]
+        sizes = out.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert days == sorted(days, key=lambda d: (d is not None, d))
+    assert sum(1 for n in sizes if n) > 1 and max(sizes) < 3000
