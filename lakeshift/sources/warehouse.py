@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeshift.sources.jdbc import read_jdbc_table
+
 
 class SourceError(Exception):
     """The source table cannot be resolved or read."""
@@ -39,6 +41,24 @@ class Warehouse:
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Warehouse:
         return cls({name: (lambda df=df: df) for name, df in frames.items()})
 
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        tables: Mapping[str, str],
+        options: Mapping[str, str] | None = None,
+    ) -> Warehouse:
+        """Tables read over JDBC; ``tables`` maps warehouse name to the database's table or view.
+
+        A day unload's filter on such a table is pushed into the database's query.
+        """
+
+        def loader(relation: str) -> Callable[[], DataFrame]:
+            return lambda: read_jdbc_table(spark, url, relation, options)
+
+        return cls({name: loader(relation) for name, relation in tables.items()})
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: list[str]) -> Warehouse:
         return cls({name: (lambda n=name: spark.table(n)) for name in names})

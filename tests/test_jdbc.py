@@ -63,3 +63,20 @@ def test_a_callers_query_runs_in_the_database(spark, derby):
     got = {r["currency"]: r["n"] for r in jdbc.read_jdbc_query(spark, url, sql).collect()}
     want = {r["currency"]: r["count"] for r in orders.groupBy("currency").count().collect()}
     assert got == want
+
+
+def test_day_unload_from_a_jdbc_warehouse_filters_in_the_database(spark, derby, tmp_path):
+    from lakeshift.operators import unload as u
+    from lakeshift.sources.warehouse import Warehouse
+
+    url, orders = derby
+    warehouse = Warehouse.from_jdbc(spark, url, {"demo_master.orders": "orders_v"})
+    day = u.filter_partition_equals(warehouse.read("demo_master.orders"), "snapshot_day", "2026-03-31")
+    assert "EqualTo(snapshot_day,2026-03-31)" in day._jdf.queryExecution().executedPlan().toString()
+    root = str(tmp_path)
+    u.unload(spark, warehouse, u.UnloadRequest("demo_master.orders", root, True, partition_value="2026-03-31"))
+    back = u.read_lake_table(spark, root, "demo_master.orders", values=["2026-03-31"], schema=orders.schema)
+    want = orders.where(F.col("snapshot_day") == F.lit("2026-03-31").cast("date")).withColumn(
+        "snapshot_day_key", F.col("snapshot_day")
+    )
+    assert spark_rows(back) == spark_rows(want)
