@@ -269,16 +269,28 @@ def stage_path(unload: ResolvedUnload, location: Callable[[str], str], token: st
 
 
 def commit_staged(fs: LakeFS, staged: str, target: str) -> None:
-    """Move a complete staged copy into its target; running it again finishes an interrupted move."""
-    if not fs.exists(target):
-        parent = target.rstrip("/").rsplit("/", 1)[0]
-        fs.mkdirs(parent)
-        if fs.rename(staged, target.rstrip("/")):
+    """Move a complete staged copy into its target; running it again finishes an interrupted move.
+
+    A new target takes the staged folder in one rename. Into an existing target the data files
+    move one by one; a file that cannot be moved stops the commit with an error, leaving the
+    rest staged for the next attempt.
+    """
+    target_dir = target.rstrip("/")
+    if not fs.exists(target_dir):
+        fs.mkdirs(target_dir.rsplit("/", 1)[0])
+        if fs.rename(staged, target_dir):
             return
+        fs.mkdirs(target_dir)
     for entry in fs.listing(staged):
         if entry.is_dir or is_hidden(entry.name):
             continue
-        fs.rename(f"{staged}/{entry.name}", f"{target.rstrip('/')}/{entry.name}")
+        destination = f"{target_dir}/{entry.name}"
+        if not fs.rename(f"{staged}/{entry.name}", destination):
+            raise UnloadError("write", f"could not move staged file {entry.name} into {target}")
+
+
+def staged_data_files(fs: LakeFS, staged: str) -> list[str]:
+    return [e.name for e in fs.listing(staged) if not e.is_dir and not is_hidden(e.name)]
 
 
 def staged_complete(fs: LakeFS, staged: str) -> bool:
@@ -311,7 +323,7 @@ def write_unload(
     if on_staged is not None:
         on_staged(staged, rows)
     commit_staged(fs, staged, target)
-    if fs.exists(staged):
+    if fs.exists(staged) and not staged_data_files(fs, staged):
         # Made by this call and emptied by the commit: only markers are left.
         fs.delete_own(staged)
     return rows

@@ -272,3 +272,23 @@ def test_upper_case_format_is_lower_cased(spark, source, root):
     u.unload(spark, wh(source), u.UnloadRequest("demo.t", root, file_format="PARQUET", write_mode="Overwrite"))
     assert os.path.isdir(f"{root}/demo/parquet/t")
     assert spark.read.parquet(f"{root}/demo/parquet/t").count() == len(ROWS)
+
+
+def test_a_failed_move_keeps_the_staged_files(spark, source, root, monkeypatch):
+    fs = LakeFS(spark)
+    staged = f"{root}/_staging/kept"
+    source.write.parquet(staged)
+    target = f"{root}/demo/parquet/t/snapshot_day_key=2026-01-15"
+    fs.mkdirs(target)
+    real_rename = LakeFS.rename
+
+    def failing_rename(self, src, dst):
+        return False if src.endswith(".parquet") else real_rename(self, src, dst)
+
+    monkeypatch.setattr(LakeFS, "rename", failing_rename)
+    with pytest.raises(u.UnloadError, match="could not move"):
+        u.commit_staged(fs, staged, target + "/")
+    assert u.staged_data_files(fs, staged)
+    monkeypatch.setattr(LakeFS, "rename", real_rename)
+    u.commit_staged(fs, staged, target + "/")
+    assert spark.read.parquet(target).count() == len(ROWS)
