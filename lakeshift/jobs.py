@@ -63,6 +63,11 @@ def request_validation(spark, tables_dir, quarantine_path: str | None = None):
     return req.validate_requests(requests)
 
 
+def request_issues(spark, tables_dir):
+    """Every check each request fails, so a sender can fix a request in one go."""
+    return req.request_issues(table(spark, tables_dir, "unload_requests"))
+
+
 def request_defaults(spark, tables_dir):
     """Every valid request completed with its defaults, names split and case normalized."""
     return req.request_defaults(table(spark, tables_dir, "unload_requests"))
@@ -180,6 +185,11 @@ def export_gaps(spark, tables_dir, tables=(ORDERS, PAYMENTS), first=SPAN_FIRST,
     return runs.export_gaps(spark, defaults, table(spark, tables_dir, "run_events"), list(tables), first, last)
 
 
+def export_gap_ranges(spark, tables_dir, tables=(ORDERS, PAYMENTS), first=SPAN_FIRST, last=SPAN_LAST):
+    """Missing export days per table as contiguous ranges, one backfill request each."""
+    return runs.export_gap_ranges(export_gaps(spark, tables_dir, tables, first, last))
+
+
 def export_freshness(spark, tables_dir, tables=(ORDERS, PAYMENTS), span_end=SPAN_LAST):
     """The latest successfully exported day per table, and how far it lags the span's end."""
     defaults = req.request_defaults(table(spark, tables_dir, "unload_requests"))

@@ -282,6 +282,20 @@ def export_gaps(
     return table_days.join(done.distinct(), ["table_name", "day"], "left_anti")
 
 
+def export_gap_ranges(gaps: DataFrame) -> DataFrame:
+    """Missing export days merged into contiguous ranges per table, ready to become backfills.
+
+    ``gaps`` has ``table_name`` and ``day``. A run of consecutive days shares the value
+    ``day - row number``, the classic gaps-and-islands key, so one window over at most one row
+    per table and calendar day finds the ranges.
+    """
+    order = Window.partitionBy("table_name").orderBy("day")
+    islands = gaps.withColumn("island", F.date_sub(F.col("day"), F.row_number().over(order)))
+    return islands.groupBy("table_name", "island").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days")
+    ).drop("island")
+
+
 def export_freshness(
     spark: SparkSession, defaults: DataFrame, events: DataFrame, tables: list[str], span_end: dt.date
 ) -> DataFrame:

@@ -157,6 +157,44 @@ def rejection_reason() -> Column:
     )
 
 
+def request_issues(requests: DataFrame) -> DataFrame:
+    """Every check each distinct request fails, not only the first: one row per request and issue.
+
+    The same checks as :func:`rejection_reason`, each judged on its own (the day-key and day-value
+    checks still only for day requests), so a sender can fix a request in one go. ``position``
+    is the check's place in the job's order.
+    """
+    flag = F.col("snapshot_yn")
+    fmt = F.col("file_format")
+    mode = F.col("write_mode")
+    key = F.col("day_partition_key")
+    value = F.col("day_partition_value")
+    name = F.col("prefixed_table_name")
+    bad_value = (
+        (value == "") | (value == ".") | (value == "..") | (F.instr(value, "/") > 0) | (F.instr(value, "\\") > 0)
+    )
+    missing = F.lit(False)
+    for field in REQUIRED_FIELDS:
+        missing = missing | F.col(field).isNull()
+    checks = [
+        ("missing_field", missing),
+        ("bad_table_name", name.isNotNull() & ~name.rlike(TABLE_NAME_PATTERN)),
+        ("bad_snapshot_flag", flag.isNotNull() & ~flag.isin("y", "n", "Y", "N")),
+        ("bad_format", fmt.isNotNull() & ~F.lower(fmt).isin(*FORMATS)),
+        ("bad_mode", mode.isNotNull() & ~F.lower(mode).isin(*MODES)),
+        ("bad_partition_key", _flag_is_day() & key.isNotNull() & ~key.rlike(IDENTIFIER_PATTERN)),
+        ("bad_partition_value", _flag_is_day() & value.isNotNull() & bad_value),
+    ]
+    found = F.array(
+        *[F.when(failed, F.struct(F.lit(i + 1).alias("position"), F.lit(issue).alias("issue"))) for i, (issue, failed) in enumerate(checks)]
+    )
+    return (
+        dedup_requests(requests)
+        .select("request_id", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("i"))
+        .select("request_id", F.col("i.position").cast("int").alias("position"), F.col("i.issue").alias("issue"))
+    )
+
+
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with every column kept, plus ``valid`` and ``reason``."""
     return (

@@ -200,3 +200,70 @@ def test_lake_compaction_plan_follows_the_small_files_report(spark):
         files, size = small[(r["table_dir"], r["key_name"], r["label"])]
         after = max(1, -(-size // (128 * 1024 * 1024)))
         assert (r["small_files"], r["files_after"], r["files_saved"], r["bytes_moved"]) == (files, after, files - after, size)
+
+
+def _issues_brute_force(row):
+    ident = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+    issues = []
+    if any(row[f] is None for f in ("prefixed_table_name", "s3_file_path", "jdbc_url", "role_arn")):
+        issues.append((1, "missing_field"))
+    name = row["prefixed_table_name"]
+    parts = name.split(".") if name is not None else []
+    if name is not None and not (len(parts) == 2 and all(ident.fullmatch(p) for p in parts)):
+        issues.append((2, "bad_table_name"))
+    flag = row["snapshot_yn"]
+    if flag is not None and flag not in ("y", "n", "Y", "N"):
+        issues.append((3, "bad_snapshot_flag"))
+    if row["file_format"] is not None and row["file_format"].lower() not in ("csv", "orc", "parquet"):
+        issues.append((4, "bad_format"))
+    modes = ("append", "overwrite", "ignore", "error", "errorifexists", "default")
+    if row["write_mode"] is not None and row["write_mode"].lower() not in modes:
+        issues.append((5, "bad_mode"))
+    day = flag in ("y", "Y")
+    key, value = row["day_partition_key"], row["day_partition_value"]
+    if day and key is not None and not ident.fullmatch(key):
+        issues.append((6, "bad_partition_key"))
+    if day and value is not None and (value in ("", ".", "..") or "/" in value or "\\" in value):
+        issues.append((7, "bad_partition_value"))
+    return issues
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_request_issues_brute_force(spark, tables):
+    folder = data_dir(tables)
+    con = duck(folder)
+    rel = con.sql("SELECT DISTINCT ON (request_id) * FROM unload_requests")
+    cols = rel.columns
+    want = collections.Counter()
+    first = {}
+    for values in rel.fetchall():
+        row = dict(zip(cols, values))
+        found = _issues_brute_force(row)
+        for position, issue in found:
+            want[(row["request_id"], position, issue)] += 1
+        first[row["request_id"]] = found[0][1] if found else None
+    got = collections.Counter(
+        (r["request_id"], r["position"], r["issue"]) for r in jobs.request_issues(spark, folder).collect()
+    )
+    assert got == want
+    reasons = {r["request_id"]: r["reason"] for r in jobs.request_validation(spark, folder).collect()}
+    assert reasons == first
+
+
+def test_export_gap_ranges_cover_the_gaps_exactly(spark):
+    folder = data_dir("sf0.01")
+    gaps = {(r["table_name"], r["day"]) for r in jobs.export_gaps(spark, folder).collect()}
+    ranges = jobs.export_gap_ranges(spark, folder).collect()
+    covered = set()
+    for r in ranges:
+        days = [r["first_day"] + dt.timedelta(days=i) for i in range(r["days"])]
+        assert days[-1] == r["last_day"]
+        covered.update((r["table_name"], d) for d in days)
+    assert covered == gaps
+    assert sum(r["days"] for r in ranges) == len(gaps)
+    by_table = collections.defaultdict(list)
+    for r in ranges:
+        by_table[r["table_name"]].append((r["first_day"], r["last_day"]))
+    for spans in by_table.values():
+        spans.sort()
+        assert all(b[0] > a[1] + dt.timedelta(days=1) for a, b in zip(spans, spans[1:]))
