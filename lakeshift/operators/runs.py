@@ -678,3 +678,10 @@ SELECT table_name, day AS snapshot_day, min(succeeded_at) AS first_success_at, c
        (epoch_us(min(succeeded_at)) - epoch_us(day + INTERVAL 1 DAY)) / 3600e6 AS latency_hours
 FROM exported WHERE table_name IN ('demo_master.orders', 'demo_master.payments') GROUP BY table_name, day
 """
+
+EXPORT_GAP_RANGES_SQL = (
+    "SELECT table_name, min(day) AS first_day, max(day) AS last_day, count(*) AS days FROM ("
+    "SELECT *, day - CAST(row_number() OVER (PARTITION BY table_name ORDER BY day) AS INTEGER) AS island FROM ("
+    + EXPORT_GAPS_SQL
+    + ")) GROUP BY table_name, island"
+)

@@ -423,3 +423,25 @@ SELECT request_id, target, target_exists,
             WHEN write_mode = 'overwrite' THEN 'replace' WHEN write_mode = 'ignore' THEN 'skip' ELSE 'fail' END AS action
 FROM flagged
 """
+
+REQUEST_ISSUES_SQL = r"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM unload_requests),
+day AS (SELECT *, coalesce(snapshot_yn IN ('y', 'Y'), false) AS is_day FROM req)
+SELECT request_id, 1 AS position, 'missing_field' AS issue FROM day
+WHERE prefixed_table_name IS NULL OR s3_file_path IS NULL OR jdbc_url IS NULL OR role_arn IS NULL
+UNION ALL SELECT request_id, 2, 'bad_table_name' FROM day
+WHERE prefixed_table_name IS NOT NULL
+  AND NOT regexp_full_match(prefixed_table_name, '[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*')
+UNION ALL SELECT request_id, 3, 'bad_snapshot_flag' FROM day
+WHERE snapshot_yn IS NOT NULL AND snapshot_yn NOT IN ('y', 'n', 'Y', 'N')
+UNION ALL SELECT request_id, 4, 'bad_format' FROM day
+WHERE file_format IS NOT NULL AND lower(file_format) NOT IN ('csv', 'orc', 'parquet')
+UNION ALL SELECT request_id, 5, 'bad_mode' FROM day
+WHERE write_mode IS NOT NULL
+  AND lower(write_mode) NOT IN ('append', 'overwrite', 'ignore', 'error', 'errorifexists', 'default')
+UNION ALL SELECT request_id, 6, 'bad_partition_key' FROM day
+WHERE is_day AND day_partition_key IS NOT NULL AND NOT regexp_full_match(day_partition_key, '[A-Za-z_][A-Za-z0-9_]*')
+UNION ALL SELECT request_id, 7, 'bad_partition_value' FROM day
+WHERE is_day AND day_partition_value IS NOT NULL AND (day_partition_value IN ('', '.', '..')
+      OR contains(day_partition_value, '/') OR contains(day_partition_value, '\'))
+"""

@@ -17,6 +17,7 @@ SQL_CASES = {
     "late_rows_needing_reunload": (jobs.late_rows_needing_reunload, runs.LATE_ROWS_NEEDING_REUNLOAD_SQL),
     "counter_reconciliation": (jobs.counter_reconciliation, runs.COUNTER_RECONCILIATION_SQL),
     "export_latency": (jobs.export_latency, runs.EXPORT_LATENCY_SQL),
+    "export_gap_ranges": (jobs.export_gap_ranges, runs.EXPORT_GAP_RANGES_SQL),
     "secret_redaction": (jobs.secret_redaction, jobs.SECRET_REDACTION_SQL),
     "lake_cleanup_candidates": (jobs.lake_cleanup_candidates, lake_listing.LAKE_CLEANUP_CANDIDATES_SQL),
 }
