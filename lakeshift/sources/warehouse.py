@@ -23,7 +23,6 @@ class Warehouse:
 
     def __init__(self, loaders: Mapping[str, Callable[[], DataFrame]]):
         self._loaders = {name.lower(): loader for name, loader in loaders.items()}
-        self._cache: dict[str, DataFrame] = {}
 
     @classmethod
     def from_files(
@@ -70,16 +69,18 @@ class Warehouse:
         return name is not None and name.lower() in self._loaders
 
     def read(self, name: str) -> DataFrame:
-        """The whole table, every row and column, with the source's schema and column order."""
+        """The whole table, every row and column, with the source's schema and column order.
+
+        Each call builds a new DataFrame, so a long-running job (a stream serving requests)
+        sees files added to the source since its last read.
+        """
         key = name.lower()
         if key not in self._loaders:
             raise SourceError(f"source table {name!r} does not exist")
-        if key not in self._cache:
-            try:
-                self._cache[key] = self._loaders[key]()
-            except Exception as exc:
-                raise SourceError(f"source table {name!r} cannot be read: {exc}") from exc
-        return self._cache[key]
+        try:
+            return self._loaders[key]()
+        except Exception as exc:
+            raise SourceError(f"source table {name!r} cannot be read: {exc}") from exc
 
 
 def scan_full_table(warehouse: Warehouse, table: str) -> DataFrame:
