@@ -292,3 +292,12 @@ def test_a_failed_move_keeps_the_staged_files(spark, source, root, monkeypatch):
     monkeypatch.setattr(LakeFS, "rename", real_rename)
     u.commit_staged(fs, staged, target + "/")
     assert spark.read.parquet(target).count() == len(ROWS)
+
+
+def test_catalog_tables_unload_like_files(spark, source, root):
+    source.createOrReplaceGlobalTempView("unload_source")
+    catalog = Warehouse.from_catalog(spark, ["global_temp.unload_source"])
+    result = u.unload(spark, catalog, u.UnloadRequest("global_temp.unload_source", root, True, partition_value="2026-01-15"))
+    assert result.rows_written == 3
+    back = u.read_lake_table(spark, root, "global_temp.unload_source", values=["2026-01-15"], schema=source.schema)
+    assert rows(back.drop("snapshot_day_key")) == rows(source.where(F.col("snapshot_day") == D15))
