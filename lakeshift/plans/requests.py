@@ -275,25 +275,36 @@ def target_path_resolution(requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- plans over the lake listing
 
 
-def _directory_prefixes(lake_objects: DataFrame) -> DataFrame:
-    """Every directory prefix (ending in '/') of every listed object, once."""
+def _directory_prefixes(lake_objects: DataFrame, depths: list[int]) -> DataFrame:
+    """The directory prefixes (ending in '/') of the listed objects, at the given depths, once.
+
+    A prefix at depth ``d`` is the key's first ``d`` '/'-separated parts plus '/'. Only the
+    depths that targets have are generated, so each object yields one or two rows, not one
+    per level of its path.
+    """
     parts = F.split(F.col("object_key"), "/")
-    prefixes = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-        lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")),
+    prefixes = F.array(
+        *[F.when(F.size(parts) > d, F.concat(F.array_join(F.slice(parts, 1, d), "/"), F.lit("/"))) for d in depths]
     )
-    keys = lake_objects.select("object_key").where(F.instr("object_key", "/") > 0)
-    return keys.select(F.explode(prefixes).alias("prefix")).distinct()
+    keys = lake_objects.select("object_key")
+    return keys.select(F.explode(F.filter(prefixes, lambda p: p.isNotNull())).alias("prefix")).distinct()
 
 
 def backfill_plan(requests: DataFrame, lake_objects: DataFrame) -> DataFrame:
     """What each valid day request would do against the listed lake.
 
     A target exists when some object key starts with it. Since targets end in '/', that is an
-    equality with one of the key's directory prefixes, so the check is an equi-join.
+    equality with the key's directory prefix of the target's depth, so the check is an
+    equi-join; the few distinct target depths are read first.
     """
     day_requests = resolve_targets(request_defaults(requests)).where(F.col("is_day"))
-    prefixes = _directory_prefixes(lake_objects)
+    depth = F.size(F.split(F.col("target"), "/")) - 1
+    depths = sorted(r["d"] for r in day_requests.select(depth.alias("d")).distinct().toLocalIterator())
+    if not depths:
+        return day_requests.select(
+            "request_id", "target", F.lit(False).alias("target_exists"), F.lit("write").alias("action")
+        )
+    prefixes = _directory_prefixes(lake_objects, depths)
     flagged = day_requests.join(
         prefixes.withColumn("target_exists", F.lit(True)),
         day_requests["target"] == prefixes["prefix"],
