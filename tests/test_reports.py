@@ -268,3 +268,20 @@ def test_export_gap_ranges_cover_the_gaps_exactly(spark):
     for spans in by_table.values():
         spans.sort()
         assert all(b[0] > a[1] + dt.timedelta(days=1) for a, b in zip(spans, spans[1:]))
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_every_format_copy_and_every_day_match_the_source(spark, tables):
+    folder = data_dir(tables)
+    (total,) = duck(folder).sql("SELECT count(*) FROM order_snapshots").fetchall()[0]
+    copies = jobs.export_all_formats(spark, folder).collect()
+    assert sorted(r["file_format"] for r in copies) == ["csv", "orc", "parquet"]
+    assert all(r["same_rows"] and r["row_count"] == total for r in copies)
+    days = jobs.export_reconciliation(spark, folder).collect()
+    want = dict(
+        duck(folder).sql(
+            "SELECT snapshot_day, count(*) FROM order_snapshots WHERE snapshot_day IS NOT NULL GROUP BY 1"
+        ).fetchall()
+    )
+    assert {r["snapshot_day"]: r["source_rows"] for r in days} == want
+    assert all(r["matched"] and r["lake_rows"] == r["source_rows"] for r in days)
