@@ -301,3 +301,17 @@ def test_catalog_tables_unload_like_files(spark, source, root):
     assert result.rows_written == 3
     back = u.read_lake_table(spark, root, "global_temp.unload_source", values=["2026-01-15"], schema=source.schema)
     assert rows(back.drop("snapshot_day_key")) == rows(source.where(F.col("snapshot_day") == D15))
+
+
+def test_catch_up_restarted_after_a_stop_numbers_rounds_as_one_run(spark, tmp_path):
+    from lakeshift.operators import schedules
+
+    days = [dt.date(2026, 2, 1) + dt.timedelta(days=i) for i in range(20)]
+    df = spark.createDataFrame([(i, d, "x", None, None) for i, d in enumerate(days)] + [(99, None, "n", None, None)], SCHEMA)
+    w = wh(df)
+    whole = schedules.backfill_catchup(spark, w, "demo.t", str(tmp_path / "a"), str(tmp_path / "pa"))
+    stopped_root, progress = str(tmp_path / "b"), str(tmp_path / "pb")
+    schedules.backfill_catchup(spark, w, "demo.t", stopped_root, progress, max_rounds=2)
+    resumed = schedules.backfill_catchup(spark, w, "demo.t", stopped_root, progress)
+    assert rows(resumed) == rows(whole)
+    assert sorted(r["round"] for r in whole.collect()) == [1] * 7 + [2] * 7 + [3] * 6
