@@ -83,6 +83,11 @@ def unload_request_handler(spark, tables_dir):
     return req.handle_requests(table(spark, tables_dir, "unload_requests"))
 
 
+def handler_counter_points(spark, tables_dir):
+    """The counter points the request handler emits: one invocation per request, one error per rejection."""
+    return req.handler_counters(table(spark, tables_dir, "unload_requests"))
+
+
 def job_name_registry(spark, tables_dir):
     """Export job names in order of first appearance, flagged beyond the 25-job quota."""
     return req.job_name_registry(table(spark, tables_dir, "unload_requests"))

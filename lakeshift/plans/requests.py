@@ -456,3 +456,12 @@ UNION ALL SELECT request_id, 7, 'bad_partition_value' FROM day
 WHERE is_day AND day_partition_value IS NOT NULL AND (day_partition_value IN ('', '.', '..')
       OR contains(day_partition_value, '/') OR contains(day_partition_value, '\'))
 """
+
+HANDLER_COUNTER_POINTS_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM unload_requests)
+SELECT 'Lambda-ETL' AS namespace, 'Invocation count' AS metric_name, CAST(NULL AS VARCHAR) AS table_name,
+       received_at AS metric_ts, CAST(1.0 AS DOUBLE) AS metric_value, 'Count' AS unit FROM req
+UNION ALL
+SELECT 'Lambda-ETL', 'Error', NULL, received_at, CAST(1.0 AS DOUBLE), 'Count' FROM req
+WHERE prefixed_table_name IS NULL OR s3_file_path IS NULL OR jdbc_url IS NULL OR role_arn IS NULL
+"""
