@@ -10,7 +10,8 @@
 A bucket may hold a large part of the corpus, so its pairs are never listed. Each member is first
 compared with one member per bucket, another one in each band, and the confirmed links are joined into
 components. Only pairs that lie in one bucket but still in different components are compared
-afterwards. Pairs within a component could not change the result.
+afterwards. Pairs within a component could not change the result. Of the rest, a pair is ruled out
+first if the shingles that either document shares with any other are too few.
 """
 
 from __future__ import annotations
@@ -133,8 +134,8 @@ def stays_likely(a: Column, b: Column, threshold: float, miss: float) -> Column:
     return reduce(lambda x, y: x & y, conditions)
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents in ``ids`` (``doc_id``)."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches):
@@ -143,10 +144,14 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
             )
 
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(ids), "doc_id", "leftsemi")
+    return texts.distinct().mapInArrow(shingles, "doc_id long, shingles array<long>")
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     pairs = pairs.checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(needed), "doc_id", "leftsemi")
-    sets = texts.distinct().mapInArrow(shingles, "doc_id long, shingles array<long>")
+    sets = _shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -158,6 +163,19 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _possible_members(docs: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
+    """For each document of ``ids``: its ``shingles``, and how many others of them have too, ``shared``.
+
+    Two sets have no more in common than the smaller ``shared``. Documents for which that rules out any
+    partner are left out.
+    """
+    sets = _shingles_of(docs, ids).checkpoint()
+    single = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    several = single.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    counts = single.join(several, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    return sets.join(counts, "doc_id").where(100 * F.col("shared") >= percent * F.size("shingles"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): its shingle count and component.
 
@@ -199,12 +217,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
     named = shared.where("n > 2").join(components, F.col("id") == F.col("node"), "left")
     named = named.select("key", "id", F.coalesce("component", "id").alias("component"))
     split = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = named.join(split.where("low < high").select("key"), "key").join(signatures, "id")
-    one = open_buckets.select("key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("signature").alias("left"))
-    two = open_buckets.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("signature").alias("right"))
-    likely = stays_likely(F.col("left"), F.col("right"), percent / 100, miss)
-    across = one.join(two, (one["key"] == two["key"]) & (F.col("of_a") < F.col("of_b")) & likely)
-    more = _confirmed(docs, across.select("a", "b").distinct(), percent)
+    open_buckets = named.join(split.where("low < high").select("key"), "key").checkpoint()
+    members = _possible_members(docs, open_buckets.select(F.col("id").alias("doc_id")).distinct(), percent)
+    members = members.withColumnRenamed("doc_id", "id").join(signatures, "id").checkpoint()
+    open_buckets = open_buckets.join(members, "id")
+    columns = {"id": "", "component": "of_", "signature": "bits_", "shingles": "set_", "shared": "shared_"}
+    one = open_buckets.select("key", *[F.col(c).alias(f"{prefix}a") for c, prefix in columns.items()])
+    two = open_buckets.select("key", *[F.col(c).alias(f"{prefix}b") for c, prefix in columns.items()])
+    sizes = F.size("set_a") + F.size("set_b")
+    at_most, common = F.least("shared_a", "shared_b"), F.size(F.array_intersect("set_a", "set_b"))
+    likely = stays_likely(F.col("bits_a"), F.col("bits_b"), percent / 100, miss)
+    # All tests belong to the join, cheapest first, so only confirmed links leave it.
+    across = (one["key"] == two["key"]) & (F.col("of_a") < F.col("of_b"))
+    across = across & (100 * at_most >= percent * (sizes - at_most)) & likely & (100 * common >= percent * (sizes - common))
+    more = one.join(two, across).select("a", "b").distinct()
     components = connected_components(links.union(more))
 
     found = classes.join(components, F.col("id") == F.col("node"), "left")
