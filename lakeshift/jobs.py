@@ -389,7 +389,9 @@ def unload_full(spark, tables_dir, lake_root=None, source=ORDERS, file_format="p
     """Copy a whole table into ``<root>/<schema>/<format>/<table>/`` and read it back."""
     root = _lake(spark, lake_root, "unload-full")
     wh = warehouse(spark, tables_dir)
-    unload_ops.unload(spark, wh, unload_ops.UnloadRequest(source, root, False, file_format, write_mode))
+    request = unload_ops.UnloadRequest(source, root, False, file_format, write_mode)
+    written_as = writers.LOSSLESS_CSV_WRITE if file_format == "csv" else None
+    unload_ops.unload(spark, wh, request, options=written_as)
     schema_name, _, table_name = source.partition(".")
     options = writers.LOSSLESS_CSV_READ if file_format == "csv" else None
     return writers.read_files(
@@ -451,14 +453,19 @@ def export_reconciliation(spark, tables_dir, lake_root=None, source=ORDERS, key=
         for r in df.where(F.col(key).isNotNull()).select(key).distinct().toLocalIterator()
     ]
     unload_ops.unload_backfill(spark, wh, source, root, sorted(days), partition_key=key, file_format="parquet")
-    lake = unload_ops.read_lake_table(spark, root, source, partition_key=key, schema=df.schema).drop(f"{key}_key")
+    lake = unload_ops.read_lake_table(spark, root, source, partition_key=key, schema=df.schema)
     return reconcile_days(df.where(F.col(key).isNotNull()), lake, key)
 
 
 def reconcile_days(source: DataFrame, lake: DataFrame, key: str) -> DataFrame:
-    """Per day: rows in the source and in the lake, and whether they match as multisets."""
-    return reconcile.compare_by(source, lake.select(*source.columns), key).select(
-        F.col(key).alias("snapshot_day"),
+    """Per day directory: rows in the source and in the lake, and whether they match as multisets.
+
+    A lake row counts for the day of its directory, whatever day stands in the file.
+    """
+    expected = source.withColumn("_day", F.col(key).cast("string"))
+    actual = lake.withColumn("_day", F.col(f"{key}_key").cast("string")).select(*expected.columns)
+    return reconcile.compare_by(expected, actual, "_day").select(
+        F.col("_day").cast(source.schema[key].dataType).alias("snapshot_day"),
         F.col("expected_rows").alias("source_rows"),
         F.col("actual_rows").alias("lake_rows"),
         "matched",

@@ -69,18 +69,16 @@ def apply_days(snapshots: DataFrame, state_dir: str, days: list | None = None) -
 
 
 def merge_current_orders(spark: SparkSession, snapshots: DataFrame, state_dir: str) -> DataFrame:
-    """Apply every day not yet applied, then return the current table.
+    """Merge ``snapshots`` into the table, day by day, and return the current table.
 
-    The days already in the table are found from its delta folders, so a restart after a
-    stop applies only the rest.
+    Days already stored are merged again with what they hold, so late and newer rows count
+    and a repeated run changes nothing.
     """
-    done = merged_days(spark, state_dir)
-    if done:
-        pending = snapshots.where(~F.date_format(F.col(DAY), "yyyy-MM-dd").isin(*sorted(done)))
-        if not pending.isEmpty():
-            apply_days(pending, state_dir)
-    else:
-        apply_days(snapshots, state_dir)
+    if merged_days(spark, state_dir):
+        stored = spark.read.schema(snapshots.schema).parquet(f"{state_dir.rstrip('/')}/{DELTAS}")
+        days = snapshots.select(DAY).where(F.col(DAY).isNotNull()).distinct()
+        snapshots = snapshots.unionByName(stored.join(days, DAY, "leftsemi").select(snapshots.columns))
+    apply_days(snapshots, state_dir)
     return current_table(spark, state_dir, snapshots.schema)
 
 

@@ -14,6 +14,7 @@ half-written copy and an interrupted commit can be rolled forward instead of rep
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -104,12 +105,17 @@ class UnloadResult:
     rows_written: int = 0
 
 
+# A stream's file sink lists its files here, and readers then see no others.
+STREAM_LOG = "_spark_metadata"
+
+
 @dataclass
 class TableState:
     """What a table directory holds: data files at its root and day directories by key."""
 
     exists: bool
     root_files: int = 0
+    streamed: bool = False
     days: dict[str, set[str]] = field(default_factory=dict)
 
     @property
@@ -181,7 +187,7 @@ def typed_value(data_type: T.DataType, value: str):
     """The request's string read as the key's type, or an error before anything is written."""
     if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         try:
-            if len(value) != 10:
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
                 raise ValueError(value)
             day = dt.date.fromisoformat(value)
         except ValueError as exc:
@@ -237,6 +243,8 @@ def table_state(fs: LakeFS, table_dir: str) -> TableState:
         return TableState(exists=False)
     state = TableState(exists=True)
     for entry in entries:
+        if entry.name == STREAM_LOG:
+            state.streamed = True
         if is_hidden(entry.name):
             continue
         if entry.is_dir and "=" in entry.name:
@@ -252,6 +260,8 @@ def layout_conflict(state: TableState, unload: ResolvedUnload) -> str | None:
     """Why writing would mix a full copy with day directories, or two keys, if it would."""
     if not state.exists:
         return None
+    if state.streamed:
+        return f"{unload.table_dir} is written by a stream; its log would hide the files of a batch"
     if unload.snapshot:
         if state.root_files:
             return f"{unload.table_dir} holds a full copy; a day directory beside it would be hidden on read"

@@ -24,8 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lake jobs")
     local = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local.rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

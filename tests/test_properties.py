@@ -36,3 +36,11 @@ def test_redaction_never_leaks_a_password(spark, parts):
     for (text, secret), out in zip(texts, redacted):
         assert f"={secret}" not in out.replace("=****", "")
         assert out.count("****") >= 1
+
+
+def test_a_name_with_a_trailing_line_break_is_no_identifier(spark):
+    from lakeshift.functions.names import TABLE_NAME_PATTERN, is_identifier
+
+    assert is_identifier("orders") and not is_identifier("orders\n")
+    names = spark.createDataFrame([("demo.t",), ("demo.t\n",)], "name string")
+    assert [r[0] for r in names.where(names["name"].rlike(TABLE_NAME_PATTERN)).collect()] == ["demo.t"]
