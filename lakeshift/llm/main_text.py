@@ -93,7 +93,8 @@ class RegionScores:
         parts, scores = [], []
         for container, text, apart, tag in page_parts(page or ""):
             count = len(text.split())
-            word = -3.0 if apart else self.words.get(container, 1.0)
+            # What stands apart is left out anyway, and must not part the text around it.
+            word = 0.0 if apart else self.words.get(container, 1.0)
             parts.append((text, tag, apart))
             scores.append(count * word + (self.tags.get(tag, -0.5) if tag else 0))
         best, begin, end, total, start = 0.0, 0, 0, 0.0, 0

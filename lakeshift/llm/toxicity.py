@@ -23,6 +23,8 @@ from lakeshift.llm.words import Texts, sized
 TRAINING_ROWS = 3000
 TRAINING_WINDOWS = 32
 ROUNDS, RATE, BATCH = 5, 0.02, 256
+# Windows that a round trains on at least, counting repeats.
+MIN_EXAMPLES = 8000
 
 
 def _document_features(logits: np.ndarray, text_of: np.ndarray, count: int) -> np.ndarray:
@@ -74,6 +76,8 @@ class ToxicityModel:
             chosen = order[(rank < 2) | toxic & (turn < 2) & (rank < 6)]
             others = learned[y[text_of[learned]] == 0]
             chosen = random.permutation(np.concatenate([chosen, random.choice(others, len(chosen) // 3)]))
+            # A small sample is gone over several times.
+            chosen = np.tile(chosen, max(1, MIN_EXAMPLES // max(1, len(chosen))))
             for k in range(0, len(chosen), BATCH):
                 part = chosen[k : k + BATCH]
                 self.network.fit_batch(inputs, part, y[text_of[part]], RATE * (1 - turn / (ROUNDS + 1)))
