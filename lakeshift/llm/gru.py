@@ -42,7 +42,9 @@ class Inputs:
         data = np.full(len(texts.data) + 3, 32, np.uint32)
         data[1:-2] = _FOLDED[texts.data]
         grams = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
-        self.grams = (grams * np.uint32(2654435761) >> np.uint32(19)).astype(np.int64)
+        grams *= np.uint32(2654435761)
+        grams >>= np.uint32(19)
+        self.grams = grams.astype(np.uint16)  # the longest array by far, one number for each byte
         counts = np.diff(words.first)
         # Windows begin every STRIDE words; the last one is cut short by the end of the text.
         per_text = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1) * (counts > 0)
