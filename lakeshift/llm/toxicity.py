@@ -9,6 +9,7 @@ network.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,13 +96,23 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``rows`` labelled documents are used: those with the lowest hash of their id, so the
-    choice is random and the same on each run. Rows without a label or text are ignored.
+    choice is random and the same on each run. Rows without a label or text are ignored. The
+    network is trained in a task, and only its weights come to the driver.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     found = docs.where("text is not null").select("doc_id", "text").distinct().join(F.broadcast(chosen), "doc_id")
-    sample = found.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).toPandas()
-    return ToxicityModel(sample["text"].tolist(), sample["toxic"].astype(int).tolist())
+    sample = found.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).select("text", F.col("toxic").cast("int"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            known += batch.column("toxic").to_pylist()
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(ToxicityModel(texts, known))], pa.binary())})
+
+    fitted = sample.coalesce(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else ToxicityModel([], [])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
