@@ -78,9 +78,14 @@ def target_path_resolution(spark, tables_dir):
     return req.target_path_resolution(table(spark, tables_dir, "unload_requests"))
 
 
-def unload_request_handler(spark, tables_dir):
-    """The handler's decision per request: launch a named export job or reject it."""
-    return req.handle_requests(table(spark, tables_dir, "unload_requests"))
+def unload_request_handler(spark, tables_dir, counters_path: str | None = None):
+    """The handler's decision per request: launch a named export job or reject it.
+
+    The counter points of the invocations and rejections are stored at ``counters_path``.
+    """
+    requests = table(spark, tables_dir, "unload_requests")
+    req.handler_counters(requests).write.mode("append").parquet(counters_path or scratch_dir(spark, "handler-counters"))
+    return req.handle_requests(requests)
 
 
 def handler_counter_points(spark, tables_dir):
@@ -137,6 +142,11 @@ def run_durations(spark, tables_dir):
     return runs.run_durations(table(spark, tables_dir, "run_events"))
 
 
+def export_throughput(spark, tables_dir):
+    """Rows and bytes per second that each job's successful attempts wrote."""
+    return runs.export_throughput(table(spark, tables_dir, "run_events"), table(spark, tables_dir, "run_outputs"))
+
+
 def run_failure_breakdown(spark, tables_dir):
     """Runs per job by outcome: succeeded, failed, stopped or unfinished."""
     return runs.run_failure_breakdown(table(spark, tables_dir, "run_events"))
@@ -257,6 +267,13 @@ def lake_cleanup_candidates(spark, tables_dir):
     return lake_listing.lake_cleanup_candidates(table(spark, tables_dir, "lake_objects"))
 
 
+def retention_candidates(spark, tables_dir, today=SPAN_LAST):
+    """Day directories older than their table's retention window, with the bytes they hold."""
+    return lake_listing.retention_candidates(
+        table(spark, tables_dir, "lake_objects"), table(spark, tables_dir, "retention_settings"), today
+    )
+
+
 def lake_storage_by_table(spark, tables_dir):
     """Objects and bytes per root, schema, format, table and storage class."""
     return lake_listing.lake_storage_by_table(table(spark, tables_dir, "lake_objects"))
@@ -386,12 +403,19 @@ def sink_parquet(spark, tables_dir, source=PAYMENTS):
 
 
 def unload_full(spark, tables_dir, lake_root=None, source=ORDERS, file_format="parquet", write_mode="append"):
-    """Copy a whole table into ``<root>/<schema>/<format>/<table>/`` and read it back."""
+    """Copy a whole table into ``<root>/<schema>/<format>/<table>/`` and read it back.
+
+    The run's counter points are added to ``<root>/_counters``, also when it fails.
+    """
     root = _lake(spark, lake_root, "unload-full")
     wh = warehouse(spark, tables_dir)
     request = unload_ops.UnloadRequest(source, root, False, file_format, write_mode)
     written_as = writers.LOSSLESS_CSV_WRITE if file_format == "csv" else None
-    unload_ops.unload(spark, wh, request, options=written_as)
+    counters = unload_ops.Counters()
+    try:
+        unload_ops.unload(spark, wh, request, options=written_as, counters=counters)
+    finally:
+        counters.frame(spark).coalesce(1).write.mode("append").parquet(f"{root}/_counters")
     schema_name, _, table_name = source.partition(".")
     options = writers.LOSSLESS_CSV_READ if file_format == "csv" else None
     return writers.read_files(

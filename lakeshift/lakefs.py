@@ -52,6 +52,10 @@ class LakeFS:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
+    def renames_in_place(self, path: str) -> bool:
+        """Whether a rename only changes a name here; object stores copy the data instead."""
+        return self._fs(path).getUri().getScheme() in ("file", "hdfs", "viewfs")
+
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 

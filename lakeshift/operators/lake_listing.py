@@ -8,6 +8,8 @@ then aggregates with map-side partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,6 +150,30 @@ def lake_compaction_plan(
     )
 
 
+def retention_candidates(lake_objects: DataFrame, settings: DataFrame, today: dt.date) -> DataFrame:
+    """Day directories more than their table's ``days_to_keep`` days older than ``today``.
+
+    ``settings`` has one row per ``table_name`` (``schema.table``). Directories without a
+    setting, or whose label is not a date written ``YYYY-MM-DD``, are never listed. ``objects`` and
+    ``bytes`` count everything below the directory, markers and leftovers included.
+    """
+    place = ["table_dir", "key_name", "label"]
+    stored = parse_objects(lake_objects).where(F.col("in_day_dir")).groupBy(*place, "schema_name", "table_name").agg(
+        F.count(F.lit(1)).alias("objects"), F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes")
+    )
+    value = decode_label("label")
+    day = F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(value, "yyyy-MM-dd"))
+    dated = stored.select(
+        *place, day.alias("day"), F.concat_ws(".", "schema_name", "table_name").alias("table_name"), "objects", "bytes"
+    )
+    aged = dated.withColumn("age_days", F.datediff(F.lit(today), F.col("day")))
+    return (
+        aged.join(settings.where(F.col("days_to_keep").isNotNull()), "table_name")
+        .where(F.col("age_days") > F.col("days_to_keep"))
+        .select(*place, "day", "age_days", "days_to_keep", "objects", "bytes")
+    )
+
+
 def day_directories(lake_objects: DataFrame) -> DataFrame:
     """Every listed day directory as a full path ending in '/', the form request targets take."""
     objects = parse_objects(lake_objects).where(F.col("in_day_dir"))
@@ -239,3 +265,21 @@ WHERE NOT (starts_with(last, '_') AND NOT starts_with(last, '_temporary'))
 DAY_DIRECTORIES_SQL = _PARSED_CTE + """
 SELECT DISTINCT table_dir || rest[1] || '/' AS target FROM f WHERE in_day_dir
 """
+
+RETENTION_CANDIDATES_SQL = r"""
+WITH objects AS (
+  SELECT DISTINCT ON (object_key) object_key, size_bytes,
+         regexp_extract(object_key, '^([^:]+://[^/]+/[^/]+/([^/]+)/[^/]+/([^/]+)/)([^/=]*)=([^/]*)/.*$',
+                        ['table_dir', 'schema_name', 'table_name', 'key_name', 'label']) AS p
+  FROM lake_objects
+), days AS (
+  SELECT p.table_dir AS table_dir, p.key_name AS key_name, p.label AS label,
+         p.schema_name || '.' || p.table_name AS table_name,
+         CASE WHEN regexp_full_match(url_decode(p.label), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_cast(url_decode(p.label) AS DATE) END AS day,
+         count(*) AS objects, coalesce(sum(size_bytes), 0)::BIGINT AS bytes
+  FROM objects WHERE p.table_dir <> '' GROUP BY ALL
+)
+SELECT table_dir, key_name, label, day, (DATE '2026-06-30' - day)::INTEGER AS age_days, days_to_keep, objects, bytes
+FROM days JOIN retention_settings USING (table_name) WHERE DATE '2026-06-30' - day > days_to_keep
+"""

@@ -1,10 +1,11 @@
 """A current-state table of orders, kept up to date by upserting one day of snapshots at a time.
 
-The table is stored merge-on-read: applying a day writes that day's rows (one per order, the
-one loaded last) as a delta folder ``day=<date>/`` with Spark's overwrite mode, so applying a
-day twice, or again after a stop, leaves the same files. Reading the table picks, per order,
-the row of its latest day. Each day costs a write of that day's rows only, not a rewrite of
-the whole table; :func:`compact` folds the deltas into one base when they grow many.
+The table is a base with one row per order, and a delta folder ``day=<date>/`` for each day applied
+since the base was written. A delta holds one row per order, the one loaded last, and is written
+with Spark's overwrite mode, so applying a day twice, or again after a stop, leaves the same files.
+Reading picks, per order, the row of its latest day. When many deltas have gathered, they are folded
+with the base into the next one, so a read never scans the whole history. Each base and its deltas
+have a numbered folder; a new one counts once its base is complete.
 """
 
 from __future__ import annotations
@@ -15,73 +16,84 @@ from pyspark.sql import functions as F
 from lakeshift.lakefs import LakeFS
 from lakeshift.operators.snapshots import DAY, ORDER, latest_row
 
-DELTAS = "deltas"
+# Days applied on top of a base before they are folded into the next one.
+FOLD_DAYS = 30
 
 
+def _folder(state_dir: str, version: int) -> str:
+    return f"{state_dir.rstrip('/')}/v{version:06d}"
 
 
-def apply_day(snapshots: DataFrame, state_dir: str, day) -> None:
-    """Upsert one day into the table; idempotent."""
-    apply_days(snapshots, state_dir, [day])
+def _version(spark: SparkSession, state_dir: str) -> int:
+    """The number of the newest complete base; 0 before the first."""
+    fs = LakeFS(spark)
+    numbers = [int(e.name[1:]) for e in fs.listing(state_dir) if e.is_dir and e.name.startswith("v")]
+    return max((n for n in numbers if fs.exists(f"{_folder(state_dir, n)}/base/_SUCCESS")), default=0)
 
 
 def merged_days(spark: SparkSession, state_dir: str) -> set[str]:
-    fs = LakeFS(spark)
-    root = f"{state_dir.rstrip('/')}/{DELTAS}"
+    """The days applied since the base was written."""
+    root = f"{_folder(state_dir, _version(spark, state_dir))}/deltas"
     # Dynamic partition overwrite moves each day folder into place only when the job commits.
-    return {e.name.split("=", 1)[1] for e in fs.listing(root) if e.is_dir and e.name.startswith("day=")}
+    return {e.name.split("=", 1)[1] for e in LakeFS(spark).listing(root) if e.is_dir and e.name.startswith("day=")}
+
+
+def _deltas(spark: SparkSession, state_dir: str, schema) -> DataFrame:
+    root = f"{_folder(state_dir, _version(spark, state_dir))}/deltas"
+    return spark.read.schema(schema).parquet(root).select(*schema.names)
 
 
 def current_table(spark: SparkSession, state_dir: str, schema) -> DataFrame:
     """The table as of the last applied day: per order, its row on its latest day."""
-    root = f"{state_dir.rstrip('/')}/{DELTAS}"
+    version = _version(spark, state_dir)
+    base = spark.createDataFrame([], schema)
+    if version:
+        base = spark.read.schema(schema).parquet(f"{_folder(state_dir, version)}/base")
     if not merged_days(spark, state_dir):
-        return spark.createDataFrame([], schema)
-    deltas = spark.read.schema(schema).parquet(root)
-    cols = schema.names
-    latest = deltas.groupBy(ORDER).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != ORDER]), F.struct(F.col(DAY), F.col("loaded_at"))).alias("row")
-    )
-    return latest.select(ORDER, "row.*").select(*cols)
+        return base
+    rest = [c for c in schema.names if c not in (ORDER, DAY, "loaded_at")]
+    rows = base.unionByName(_deltas(spark, state_dir, schema))
+    latest = rows.groupBy(ORDER).agg(F.max(F.struct(DAY, "loaded_at", *rest)).alias("row"))
+    return latest.select(ORDER, "row.*").select(*schema.names)
 
 
-def apply_days(snapshots: DataFrame, state_dir: str, days: list | None = None) -> None:
-    """Upsert several days at once: one scan, one shuffle and one write for all of them.
+def apply_days(snapshots: DataFrame, state_dir: str) -> None:
+    """Upsert all days of ``snapshots``: one scan, one shuffle and one write for all of them.
 
-    Each day's rows land in that day's delta folder with dynamic partition overwrite, so
-    the folders are exactly those :func:`apply_day` writes, and re-running changes nothing.
+    Each day's rows replace that day's delta folder, so re-running changes nothing.
     """
     cols = snapshots.columns
-    rows = snapshots.where(F.col(DAY).isNotNull())
-    if days is not None:
-        rows = rows.where(F.col(DAY).isin(*[F.lit(d) for d in days]))
-    picked = rows.groupBy(ORDER, DAY).agg(latest_row(cols).alias("row"))
-    deltas = picked.select(ORDER, DAY, "row.*").select(*cols).withColumn(
-        "day", F.date_format(F.col(DAY), "yyyy-MM-dd")
-    )
+    picked = snapshots.where(F.col(DAY).isNotNull()).groupBy(ORDER, DAY).agg(latest_row(cols).alias("row"))
+    deltas = picked.select(ORDER, DAY, "row.*").select(*cols).withColumn("day", F.date_format(F.col(DAY), "yyyy-MM-dd"))
     (
         deltas.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
-        .parquet(f"{state_dir.rstrip('/')}/{DELTAS}")
+        .parquet(f"{_folder(state_dir, _version(snapshots.sparkSession, state_dir))}/deltas")
     )
 
 
-def merge_current_orders(spark: SparkSession, snapshots: DataFrame, state_dir: str) -> DataFrame:
+def fold(spark: SparkSession, state_dir: str, schema) -> None:
+    """Write the current table as the next base. Readers of the one before are not disturbed."""
+    following = _folder(state_dir, _version(spark, state_dir) + 1)
+    current_table(spark, state_dir, schema).write.mode("overwrite").parquet(f"{following}/base")
+
+
+def merge_current_orders(
+    spark: SparkSession, snapshots: DataFrame, state_dir: str, fold_days: int = FOLD_DAYS
+) -> DataFrame:
     """Merge ``snapshots`` into the table, day by day, and return the current table.
 
     Days already stored are merged again with what they hold, so late and newer rows count
     and a repeated run changes nothing.
     """
+    schema = snapshots.schema
     if merged_days(spark, state_dir):
-        stored = spark.read.schema(snapshots.schema).parquet(f"{state_dir.rstrip('/')}/{DELTAS}")
         days = snapshots.select(DAY).where(F.col(DAY).isNotNull()).distinct()
-        snapshots = snapshots.unionByName(stored.join(days, DAY, "leftsemi").select(snapshots.columns))
+        stored = _deltas(spark, state_dir, schema).join(days, DAY, "leftsemi")
+        snapshots = snapshots.unionByName(stored.select(snapshots.columns))
     apply_days(snapshots, state_dir)
-    return current_table(spark, state_dir, snapshots.schema)
-
-
-def compact(spark: SparkSession, state_dir: str, schema, base_dir: str) -> None:
-    """Write the current table as one base copy at ``base_dir``."""
-    current_table(spark, state_dir, schema).write.mode("errorifexists").parquet(base_dir)
+    if len(merged_days(spark, state_dir)) >= fold_days:
+        fold(spark, state_dir, schema)
+    return current_table(spark, state_dir, schema)

@@ -111,6 +111,38 @@ def run_durations(events: DataFrame) -> DataFrame:
     )
 
 
+def export_throughput(events: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Rows and bytes per second of each job's successful attempts.
+
+    ``outputs`` holds what attempts report to have written; repeated reports count once. Attempts
+    without a report are counted as ``unreported`` and take no part in totals or rates.
+    """
+    done = run_durations(events).where(F.col("final_state") == "SUCCEEDED")
+    reports = outputs.dropDuplicates(["run_id", "attempt"]).select(
+        "run_id", "attempt", "rows_written", "bytes_written", F.lit(True).alias("reported")
+    )
+    reported = F.col("reported").isNotNull()
+    # Durations are summed as decimals, so the order of the rows does not change the result.
+    seconds = F.col("duration_seconds").cast("decimal(20,6)")
+
+    def total(column: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(reported, column)), F.lit(0)).cast(kind)
+
+    totals = done.join(reports, ["run_id", "attempt"], "left").groupBy("job_name").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(~reported).alias("unreported"),
+        total(F.col("rows_written"), "bigint").alias("rows_written"),
+        total(F.col("bytes_written"), "bigint").alias("bytes_written"),
+        total(seconds, "double").alias("busy_seconds"),
+    )
+    busy = F.when(F.col("busy_seconds") != 0, F.col("busy_seconds"))
+    return totals.select(
+        "*",
+        (F.col("rows_written") / busy).alias("rows_per_second"),
+        (F.col("bytes_written") / busy).alias("bytes_per_second"),
+    )
+
+
 def run_failure_breakdown(events: DataFrame) -> DataFrame:
     """Runs per job by outcome; ``runs = succeeded + failed + stopped + unfinished``."""
     outcome = F.col("outcome")
@@ -685,3 +717,19 @@ EXPORT_GAP_RANGES_SQL = (
     + EXPORT_GAPS_SQL
     + ")) GROUP BY table_name, island"
 )
+
+EXPORT_THROUGHPUT_SQL = f"""
+WITH totals AS (
+  SELECT job_name, count(*) AS attempts, count(*) FILTER (reports.run_id IS NULL) AS unreported,
+         coalesce(sum(rows_written), 0)::BIGINT AS rows_written,
+         coalesce(sum(bytes_written), 0)::BIGINT AS bytes_written,
+         coalesce(sum(duration_seconds::DECIMAL(20, 6)) FILTER (reports.run_id IS NOT NULL), 0)::DOUBLE AS busy_seconds
+  FROM ({RUN_DURATIONS_SQL}) AS durations
+  LEFT JOIN (SELECT DISTINCT ON (run_id, attempt) run_id, attempt, rows_written, bytes_written FROM run_outputs) AS reports
+    USING (run_id, attempt)
+  WHERE final_state = 'SUCCEEDED' GROUP BY job_name
+)
+SELECT *, rows_written::DOUBLE / nullif(busy_seconds, 0) AS rows_per_second,
+       bytes_written::DOUBLE / nullif(busy_seconds, 0) AS bytes_per_second
+FROM totals
+"""

@@ -328,8 +328,9 @@ def write_unload(
         return write_frame(df, target, unload.file_format, "overwrite", options)
     if not staged_commit:
         return write_frame(df, target, unload.file_format, "append", options)
+    # A caller's token names the same folder on a retry, which so replaces what a stop left there.
     staged = stage_path(unload, location, token or uuid.uuid4().hex)
-    rows = write_frame(df, staged, unload.file_format, "errorifexists", options)
+    rows = write_frame(df, staged, unload.file_format, "overwrite" if token else "errorifexists", options)
     if on_staged is not None:
         on_staged(staged, rows)
     commit_staged(fs, staged, target)
@@ -373,13 +374,14 @@ def unload(
     location: Callable[[str], str] = identity_location,
     options: Mapping[str, str] | None = None,
     counters: Counters | None = None,
-    staged_commit: bool = True,
+    staged_commit: bool | None = None,
 ) -> UnloadResult:
     """Copy a table, or one day of it, into the lake under the request's format and save mode.
 
     Raises :class:`UnloadError` with the failing stage. ``error`` fails on an existing target,
     ``ignore`` skips it, a write that would mix layouts is refused. The request is checked
-    before the source is touched.
+    before the source is touched. Unless ``staged_commit`` says otherwise, copies are staged and
+    renamed on file systems, and go through Spark's configured committer on object stores.
     """
     try:
         resolved = resolve_unload(request, today)
@@ -407,9 +409,11 @@ def execute_unload(
     options: Mapping[str, str] | None = None,
     token: str | None = None,
     on_staged: Callable[[str, int], None] | None = None,
-    staged_commit: bool = True,
+    staged_commit: bool | None = None,
 ) -> UnloadResult:
     fs = LakeFS(spark)
+    if staged_commit is None:
+        staged_commit = fs.renames_in_place(location(resolved.target))
     target_exists = fs.exists(location(resolved.target))
     if target_exists and resolved.write_mode == "error":
         raise UnloadError("write", f"target {resolved.target} already exists")

@@ -1,35 +1 @@
 """Sinks: CSV, ORC and Parquet writers with Spark's save modes."""
-
-from lakeshift.sinks.writers import (
-    FORMATS,
-    LOSSLESS_CSV_READ,
-    LOSSLESS_CSV_WRITE,
-    MODES,
-    WriteError,
-    check_writable,
-    csv_blockers,
-    normalize_format,
-    normalize_mode,
-    read_files,
-    sink_csv,
-    sink_orc,
-    sink_parquet,
-    write_frame,
-)
-
-__all__ = [
-    "FORMATS",
-    "LOSSLESS_CSV_READ",
-    "LOSSLESS_CSV_WRITE",
-    "MODES",
-    "WriteError",
-    "check_writable",
-    "csv_blockers",
-    "normalize_format",
-    "normalize_mode",
-    "read_files",
-    "sink_csv",
-    "sink_orc",
-    "sink_parquet",
-    "write_frame",
-]

@@ -1,15 +1 @@
 """Sources: warehouse tables by name, from files, the catalog or JDBC."""
-
-from lakeshift.sources.jdbc import JdbcError, read_jdbc_parallel, read_jdbc_pushdown, read_jdbc_query, read_jdbc_table
-from lakeshift.sources.warehouse import SourceError, Warehouse, scan_full_table
-
-__all__ = [
-    "JdbcError",
-    "SourceError",
-    "Warehouse",
-    "read_jdbc_parallel",
-    "read_jdbc_pushdown",
-    "read_jdbc_query",
-    "read_jdbc_table",
-    "scan_full_table",
-]

@@ -16,6 +16,8 @@ TABLES = [
     "run_events",
     "metric_points",
     "lake_objects",
+    "run_outputs",
+    "retention_settings",
     "source_columns",
 ]
 

@@ -5,9 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshift.operators.merge import merge_current_orders
-from lakeshift.operators.schedules import unload_daily_all_tables
-from lakeshift.operators.unload import UnloadError, UnloadRequest, unload
+from lakeshift.operators.merge import merge_current_orders, merged_days
+from lakeshift.operators.schedules import backfill_catchup, unload_daily_all_tables
+from lakeshift.operators.unload import UnloadError, UnloadRequest, unload, unload_backfill
 from lakeshift.sources.warehouse import Warehouse
 
 SCHEMA = "order_id long, snapshot_day date, order_status string, loaded_at timestamp"
@@ -26,6 +26,28 @@ def test_merging_a_stored_day_again_takes_newer_and_late_rows(spark, tmp_path):
         assert {r["order_id"]: r["order_status"] for r in table.collect()} == {1: "packed", 2: "paid", 3: "paid"}
 
 
+def test_folding_deltas_into_a_base_keeps_the_table(spark, tmp_path):
+    state = str(tmp_path / "state")
+    merge_current_orders(spark, _orders(spark, (1, "paid", 1), (3, "paid", 1)), state, fold_days=1)
+    assert merged_days(spark, state) == set()
+    for _ in range(2):
+        table = merge_current_orders(spark, _orders(spark, (1, "packed", 5), (3, "late", 0)), state)
+        assert {r["order_id"]: r["order_status"] for r in table.collect()} == {1: "packed", 3: "paid"}
+
+
+def test_catch_up_writes_an_unfinished_round_again(spark, tmp_path):
+    warehouse = Warehouse.from_frames({"demo.orders": _orders(spark, (1, "paid", 1), (2, "paid", 1))})
+    lake, progress = str(tmp_path / "lake"), tmp_path / "progress"
+    backfill_catchup(spark, warehouse, "demo.orders", lake, str(progress))
+    # As if the run had stopped before it marked the round, with part of the day's rows in place.
+    for path in progress.glob("*round-00001.finished*"):
+        path.rename(tmp_path / path.name)
+    part = Warehouse.from_frames({"demo.orders": _orders(spark, (1, "paid", 1))})
+    unload_backfill(spark, part, "demo.orders", lake, ["2026-01-02"], write_mode="overwrite")
+    resumed = backfill_catchup(spark, warehouse, "demo.orders", lake, str(progress))
+    assert [(r["rows"], r["round"]) for r in resumed.collect()] == [(2, 1)]
+
+
 def test_a_batch_does_not_write_into_a_streamed_table(spark, tmp_path):
     (tmp_path / "demo" / "parquet" / "orders" / "_spark_metadata").mkdir(parents=True)
     warehouse = Warehouse.from_frames({"demo.orders": _orders(spark, (1, "paid", 1))})
