@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 LABELLED_PAGES = 1000
 # A comment, an element whose content is no text, or a tag.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*>?",
     re.IGNORECASE | re.DOTALL,
 )
@@ -34,23 +34,28 @@ _CONTAINERS = frozenset("nav header footer aside form article main button dialog
 _MARKED = frozenset(["article", "main"])
 # Never main text, wherever it stands.
 _APART = frozenset("nav header footer aside form button dialog menu".split())
+# Of these, only a form is also put around whole pages.
+_NO_WRAPPERS = _APART - {"form"}
 _APART_NAMES = re.compile(
     r"(?:^|[-_ ])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|cookies?|consent"
     r"|notice|popup|modal|comments?|disqus|share|social|related|newsletter|subscribe)(?:$|[-_ ])",
     re.IGNORECASE,
 )
+# Their names describe the page, not a part of it.
+_WHOLE_PAGE = frozenset(["html", "head", "body"])
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
-def page_parts(page: str) -> Iterator[tuple[str, str, bool, str]]:
+def page_parts(page: str) -> list[tuple[str, str, bool, str]]:
     """The parts of a page in order: container, text, whether it stands apart, and the tag before it.
 
     The container is the innermost open element that says what its text is for.
     """
-    open_elements: list[tuple[str, str, bool]] = [("", "", False)]
+    containers = [Container("", 0)]
+    open_elements, parts = [("", 0)], []
     at, tag = 0, ""
     for found in _MARKUP.finditer(page):
-        yield open_elements[-1][1], page[at : found.start()], open_elements[-1][2], tag
+        parts.append((open_elements[-1][1], page[at : found.start()], tag))
         at, tag = found.end(), "!"
         if found[3] is None:
             continue
@@ -61,13 +66,62 @@ def page_parts(page: str) -> Iterator[tuple[str, str, bool, str]]:
                     del open_elements[depth:]
                     break
         elif name not in _VOID and name not in _INLINE and name != "p":
-            _, container, apart = open_elements[-1]
+            container = open_elements[-1][1]
             names = " ".join("".join(n) for n in _NAMES.findall(found[4])) if found[4] else ""
-            if name in _CONTAINERS or names and name != "html" and name != "body":
-                container = f"{name} {names}".strip().lower()
-                apart = apart or name in _APART or bool(_APART_NAMES.search(names))
-            open_elements.append((name, container, apart))
-    yield open_elements[-1][1], page[at:], open_elements[-1][2], tag
+            if name in _CONTAINERS or names and name not in _WHOLE_PAGE:
+                apart = name in _APART or bool(_APART_NAMES.search(names))
+                containers.append(Container(f"{name} {names}".strip().lower(), container, apart))
+                container = len(containers) - 1
+            open_elements.append((name, container))
+    parts.append((open_elements[-1][1], page[at:], tag))
+    if any(c.apart for c in containers):
+        clear_wrappers(containers, parts)
+    for c in containers:
+        c.apart = c.apart or containers[c.parent].apart
+    return [(containers[k].label, text, containers[k].apart, tag) for k, text, tag in parts]
+
+
+class Container:
+    """An element that says what its text is for, the place of the one around it, and whether it is marked as apart."""
+
+    __slots__ = ("label", "parent", "apart")
+
+    def __init__(self, label: str, parent: int, apart: bool = False):
+        self.label, self.parent, self.apart = label, parent, apart
+
+
+def clear_wrappers(containers: list[Container], parts: list[tuple[int, str, str]]) -> None:
+    """Take the mark from elements that hold the page's content, such as a form around the whole page.
+
+    The content is the ``article`` or ``main`` element with the most words, where each mark around
+    it counts against it: reader comments and teasers are often ``article`` elements too. A page
+    without such elements may have its content in a marked element that holds most of its words.
+    """
+    content = [k for k, c in enumerate(containers) if c.label.split(" ")[0] in _MARKED]
+    # An article's own names (``has-comments``) say less than an element around it.
+    marks, articles = [0] * len(containers), set(content)
+    for k, c in enumerate(containers):
+        marks[k] = marks[c.parent] + c.apart * (1 if k in articles else 2)
+    if content and not any(marks[k] for k in content):
+        return
+    # Words in each element, and those of them in no marked element within it.
+    words = [0] * len(containers)
+    for k, text, _ in parts:
+        words[k] += len(text.split())
+    own = words.copy()
+    for k in range(len(containers) - 1, 0, -1):
+        words[containers[k].parent] += words[k]
+        own[containers[k].parent] += 0 if containers[k].apart else own[k]
+    if not content:
+        content = [0] + [
+            k for k, c in enumerate(containers) if c.apart and 2 * words[k] > words[0] and c.label.split(" ")[0] not in _NO_WRAPPERS
+        ]
+    most = max(content, key=lambda k: own[k] / 2 ** marks[k])
+    holders = {k for k in content if marks[k] <= marks[most]}
+    for k in range(len(containers) - 1, 0, -1):
+        if k in holders:
+            containers[k].apart = False
+            holders.add(containers[k].parent)
 
 
 class RegionScores:
@@ -77,7 +131,7 @@ class RegionScores:
         # Without evidence, a word scores 1.
         words, tags = defaultdict(lambda: [1.0, math.e]), defaultdict(lambda: [1.0, 1.0])
         for page in pages:
-            parts = list(page_parts(page))
+            parts = page_parts(page)
             marked = [any(container.split(" ")[0] == m for m in _MARKED) for container, *_ in parts]
             if not any(marked):
                 continue

@@ -149,3 +149,25 @@ def test_main_text(spark):
     texts = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
     assert texts == {1: "T&A Some bold words here. End", 2: "Only this text counts.", 3: "", 4: ""}
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def main_texts(spark, *pages):
+    rows = spark.createDataFrame([(k, "u", page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_main_text_within_elements_that_wrap_the_page(spark):
+    text, menu = "Some words that a whole article is made of.", "<div class='nav'>Menu</div>"
+    article = f"<article><p>{text}</p></article>"
+    comments = "<div class='comments'><article>A reader's remark</article></div>"
+    pages = [
+        f"<body><form id='f'>{menu}{article}</form></body>",
+        f"{menu}<div class='has-sidebar'><main>{article}</main>{comments}</div><footer>F</footer>",
+        f"<main><form>{article}</form></main>",
+        f"<article class='post no-share'>{text}</article>{comments}",
+        f"<body><form>{menu}<div><p>{text}</p></div></form></body>",
+        f"<html><head><title>T</title><meta charset='utf-8'><body>{article}</body></html>",
+        f"<html><head><title>T</title><p>{text}</p>",
+        f"{article}{comments}",
+    ]
+    assert main_texts(spark, *pages) == [text] * len(pages)
