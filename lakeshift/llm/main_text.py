@@ -144,13 +144,17 @@ class RegionScores:
         self.tags = {k: -0.2 - 0.8 * a / (a + b) for k, (a, b) in tags.items()}
 
     def main_text(self, page: str | None) -> str:
-        parts, scores = [], []
+        parts, scores, after_apart = [], [], False
         for container, text, apart, tag in page_parts(page or ""):
-            count = len(text.split())
-            # What stands apart is left out anyway, and must not part the text around it.
-            word = 0.0 if apart else self.words.get(container, 1.0)
             parts.append((text, tag, apart))
-            scores.append(count * word + (self.tags.get(tag, -0.5) if tag else 0))
+            # What stands apart is left out anyway, and must not part the text around it: neither
+            # its words nor its tags count, the one that ends it included.
+            if apart:
+                scores.append(0.0)
+            else:
+                cost = self.tags.get(tag, -0.5) if tag and not after_apart else 0.0
+                scores.append(len(text.split()) * self.words.get(container, 1.0) + cost)
+            after_apart = apart
         best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
         for k, score in enumerate(scores):
             if total <= 0:

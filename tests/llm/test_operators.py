@@ -171,3 +171,12 @@ def test_main_text_within_elements_that_wrap_the_page(spark):
         f"{article}{comments}",
     ]
     assert main_texts(spark, *pages) == [text] * len(pages)
+
+
+def test_main_text_around_long_link_lists(spark):
+    links = "<div class='related'><ul>" + "<li><a href='/'>Read this</a></li>" * 40 + "</ul></div>"
+    pages = [
+        f"<nav><a>Menu</a></nav><article><h1>Headline</h1>{links}<p>{'Some words. ' * 20}</p>{links}<p>The end.</p></article><footer>F</footer>",
+        f"<nav><a>Menu</a></nav><div><h1>Headline</h1>{links}<p>{'Some words. ' * 20}</p>{links}<p>The end.</p></div><footer>F</footer>",
+    ]
+    assert main_texts(spark, *pages) == ["Headline " + "Some words. " * 20 + "The end."] * 2
