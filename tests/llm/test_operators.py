@@ -76,6 +76,14 @@ def test_repeated_passages(docs, no_docs):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_are_whole(spark):
+    passages = [prose(51) for _ in range(60)]
+    texts = [f"{prose(30)} own{k} {p} own{-k - 1} {prose(30)}" for k, p in enumerate(passages * 2)]
+    rows = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["passage"], r["n_words"], r["first_doc_ids"]) for r in rows} == {60 + k: (p, 51, [k]) for k, p in enumerate(passages)}
+    assert len(rows) == 60 and all(texts[r["doc_id"]][r["start"] : r["end"]] == r["passage"] for r in rows)
+
+
 def test_packing_tiles_every_document(docs, no_docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, expected = Tokenizer.from_file(file), Counter()
