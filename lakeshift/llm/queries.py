@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm.contamination import contamination
+from lakeshift.llm.hard_negatives import hard_negatives
 from lakeshift.llm.line_dedup import remove_repeated_lines
 from lakeshift.llm.main_text import extract_main_text
 from lakeshift.llm.near_dedup import near_duplicates
@@ -19,8 +20,11 @@ from lakeshift.llm.packing import pack_documents
 from lakeshift.llm.passage_dedup import repeated_passages
 from lakeshift.llm.quality_rules import judge
 from lakeshift.llm.sharding import assign_shards
+from lakeshift.llm.token_files import read_token_files, write_token_files
 from lakeshift.llm.toxicity import ToxicityModel, score, train
 from lakeshift.llm.url_filter import judge_urls
+from lakeshift.llm.whitening import whiten
+from lakeshift.session import scratch_dir
 
 SEQUENCE_TOKENS = 2048
 URL_RULES = {
@@ -114,3 +118,29 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is benchmark text."""
     return contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components of the table, one row for each component."""
+    whole = whiten(table(spark, tables_dir, "embeddings"), components=8)
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of")
+    return whole.select("vec_id", "n", "deviation", "identity_error", component).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error"
+    )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth embedding.
+
+    Every seventh row gets the next label, which makes wrong labels among near neighbours.
+    """
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables_dir, "embeddings").withColumn("label", relabelled)
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids lie in the written binary files, with a checksum read back from them."""
+    path = scratch_dir(spark, "tokens")
+    write_token_files(table(spark, tables_dir, "documents"), default_tokenizer_file(), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
