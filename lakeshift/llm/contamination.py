@@ -98,8 +98,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A word is hit if it lies in any occurrence of 13 consecutive words of an item of ``benchmark``
     (``item_id``, ``text``), or of a whole item that is shorter. Returns ``doc_id``, ``n_words``, ``n_hit``,
     ``n_items`` (items that occur), ``items_sha256`` (of their ids, sorted and joined by commas),
-    ``contaminated`` (at least 5 % of the words are hit), ``item_ids``, and ``n_near`` (words in near matches only). Null texts
-    have no words, and items without words match nothing. Each repeated row gets its own, equal
+    ``contaminated`` (at least 5 % of the words are hit), ``item_ids``, ``n_near`` (words in near matches only) and
+    ``text_key`` (a hash of the text, which tells the texts of a repeated id apart). Null texts have no words, and items without words match nothing. Each repeated row gets its own, equal
     result.
     """
     spark = docs.sparkSession
@@ -129,6 +129,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         ((hit > 0) & (20 * hit >= F.col("n_words"))).alias("contaminated"),
         items_found.alias("item_ids"),
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+        F.col(KEY).alias("text_key"),
     )
     result = result.checkpoint()
     LakeFS(spark).delete_own(path)

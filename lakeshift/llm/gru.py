@@ -17,8 +17,9 @@ WINDOW, STRIDE = 40, 32
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
 _FOLDED[IS_SPACE] = 32
-# Share of the weights that a training step takes away, for each unit of its rate.
-DECAY = 1.0
+# Share of the weights that a training step takes away, for each unit of its rate. This and small first
+# word vectors keep the network from learning a small sample by heart.
+DECAY = 4.0
 # Words whose inputs are worked out at a time, and windows that run side by side.
 _WORDS_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 14, 512
 
@@ -64,8 +65,8 @@ class WindowNetwork:
             return (random.standard_normal(shape) * scale).astype(np.float32)
 
         self.weights = {
-            "word": normal(0.3, WORD_ROWS, INPUTS),
-            "gram": normal(0.3, GRAM_ROWS, INPUTS),
+            "word": normal(0.03, WORD_ROWS, INPUTS),
+            "gram": normal(0.03, GRAM_ROWS, INPUTS),
             "input": normal(0.4, 2, INPUTS, 3 * HIDDEN),
             "state": normal(0.3, 2, HIDDEN, 3 * HIDDEN),
             "bias": np.zeros((2, 1, 3 * HIDDEN), np.float32),

@@ -20,6 +20,8 @@ from lakeshift.llm.row_keys import KEY, join_results, with_key
 from lakeshift.llm.words import Texts, full_windows, sized, span_hashes, window_hashes
 
 WINDOW_LINES = 3
+# A name that no column of the documents has.
+RANGES = "_line_ranges"
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -79,20 +81,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without later occurrences of line sequences, and ``n_lines`` and ``n_removed``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns pass through. All rows stay: a document
+    ``docs`` needs ``doc_id`` and ``text``; other columns pass through, but for those two. All rows stay: a document
     that repeats an earlier one as a whole keeps an empty text. A text of fewer than three lines
     with a word is never changed, a null text stays null (no lines), and an empty one has one
     line. Rows that repeat id and text are one document and get the same result.
     """
-    docs = docs.drop("n_lines", "n_removed", "ranges")
+    docs = docs.drop("n_lines", "n_removed")
     keyed = with_key(docs)
-    marked = join_results(keyed, repeated_lines(keyed)).drop(KEY)
+    marked = join_results(keyed, repeated_lines(keyed).withColumnRenamed("ranges", RANGES)).drop(KEY)
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized(batches):
             texts, total, removed = [], [], []
-            for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
+            for text, ranges in zip(batch.column("text").to_pylist(), batch.column(RANGES).to_pylist()):
                 total.append(0 if text is None else text.count("\n") + 1)
                 gone = 0
                 if ranges:

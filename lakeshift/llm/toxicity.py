@@ -16,16 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lakeshift.llm.gru import Inputs, WindowNetwork
 from lakeshift.llm.words import Texts, sized
 
-# Labelled rows that training takes at most, and windows of each that it looks at.
+# Labelled rows that training takes at most; it reads all windows of each.
 TRAINING_ROWS = 3000
-TRAINING_WINDOWS = 32
+# As many networks are trained, each without one part of the sample. That part sets the weights of a document's
+# score, and tells which network does best on texts it has not seen: training now and then learns the sample by heart.
+FOLDS = 3
 ROUNDS, RATE, BATCH = 5, 0.02, 256
 # Windows that a round trains on at least, counting repeats.
-MIN_EXAMPLES = 8000
+MIN_EXAMPLES = 4000
 
 
 def _document_features(logits: np.ndarray, text_of: np.ndarray, count: int) -> np.ndarray:
@@ -50,6 +53,28 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def fitted_network(inputs: Inputs, y: np.ndarray, taken: np.ndarray, seed: int) -> WindowNetwork:
+    """A network trained on the windows of the texts that ``taken`` marks; ``y`` are the texts' labels."""
+    random = np.random.default_rng(seed)
+    network, text_of = WindowNetwork(seed), inputs.text_of
+    learned = np.flatnonzero(taken[text_of])
+    clean = learned[y[text_of[learned]] == 0]
+    for turn in range(ROUNDS):
+        suspicion = network.logits(inputs) if turn > 1 else random.random(len(text_of))
+        order = learned[np.lexsort((-suspicion[learned], text_of[learned]))]
+        rank = np.arange(len(order)) - np.searchsorted(text_of[order], text_of[order])
+        toxic = y[text_of[order]] == 1
+        chosen = order[(rank < 2) | toxic & (turn < 2) & (rank < 6)]
+        if len(clean):
+            chosen = np.concatenate([chosen, random.choice(clean, len(chosen) // 3)])
+        # A small sample is gone over several times.
+        chosen = np.tile(random.permutation(chosen), max(1, MIN_EXAMPLES // max(1, len(chosen))))
+        for k in range(0, len(chosen), BATCH):
+            part = chosen[k : k + BATCH]
+            network.fit_batch(inputs, part, y[text_of[part]], RATE * (1 - turn / (ROUNDS + 1)))
+    return network
+
+
 class ToxicityModel:
     """Scores texts from 0 to 1; 0.5 and more means toxic."""
 
@@ -61,30 +86,15 @@ class ToxicityModel:
             self.weights = np.array([-5.0 if not y.sum() else 5.0, 0, 0])
             return
         inputs = Inputs(Texts(pa.array(texts, pa.string())))
-        text_of = inputs.text_of
-        # Of long texts, a random part of the windows.
-        chance = random.random(len(text_of)) * np.bincount(text_of, minlength=len(y))[text_of]
-        pool = np.flatnonzero(chance < TRAINING_WINDOWS)
-        inputs.window_starts, inputs.window_sizes, text_of = inputs.window_starts[pool], inputs.window_sizes[pool], text_of[pool]
-        # A fifth of the documents only sets the weights of the document score.
-        apart = random.random(len(y)) < 0.2
-        learned = np.flatnonzero(~apart[text_of])
-        for turn in range(ROUNDS):
-            suspicion = self.network.logits(inputs) if turn > 1 else random.random(len(text_of))
-            order = learned[np.lexsort((-suspicion[learned], text_of[learned]))]
-            rank = np.arange(len(order)) - np.searchsorted(text_of[order], text_of[order])
-            toxic = y[text_of[order]] == 1
-            chosen = order[(rank < 2) | toxic & (turn < 2) & (rank < 6)]
-            others = learned[y[text_of[learned]] == 0]
-            chosen = random.permutation(np.concatenate([chosen, random.choice(others, len(chosen) // 3)]))
-            # A small sample is gone over several times.
-            chosen = np.tile(chosen, max(1, MIN_EXAMPLES // max(1, len(chosen))))
-            for k in range(0, len(chosen), BATCH):
-                part = chosen[k : k + BATCH]
-                self.network.fit_batch(inputs, part, y[text_of[part]], RATE * (1 - turn / (ROUNDS + 1)))
-        features = _document_features(self.network.logits(inputs), text_of, len(y))
-        self.weights = _logistic(features[apart], y[apart])
-        self.network.without_training_state()
+        fold = random.permutation(len(y)) % FOLDS
+        least = np.inf
+        for k in range(FOLDS):
+            network, apart = fitted_network(inputs, y, fold != k, seed + k), fold == k
+            features = _document_features(network.logits(inputs), inputs.text_of, len(y))[apart]
+            weights = _logistic(features, y[apart])
+            loss = np.mean(np.logaddexp(0, np.where(y[apart] == 1, -1, 1) * (features @ weights)))
+            if loss < least:
+                least, self.network, self.weights = loss, network.without_training_state(), weights
 
     def scores(self, column: pa.Array) -> np.ndarray:
         inputs = Inputs(Texts(column))
@@ -116,7 +126,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) for each row, null and empty texts included."""
+    """``docs`` with ``toxicity`` (0 to 1) for each row, null and empty texts included.
+
+    Other columns pass through; one of that name is replaced.
+    """
     names = [name for name in docs.columns if name.lower() != "toxicity"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,5 +137,6 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             columns = {name: batch.column(name) for name in names}
             yield pa.RecordBatch.from_pydict(columns | {"toxicity": pa.array(model.scores(batch.column("text")))})
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*names).dtypes)
-    return docs.select(*names).mapInArrow(scored, f"{schema}, toxicity double")
+    kept = [field for field in docs.schema.fields if field.name in names]
+    schema = StructType([*kept, StructField("toxicity", DoubleType())])
+    return docs.select(*[docs[f"`{name}`"] for name in names]).mapInArrow(scored, schema)

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
+from lakeshift.llm import near_dedup
 from lakeshift.llm.contamination import contamination
 from lakeshift.llm.line_dedup import remove_repeated_lines
 from lakeshift.llm.main_text import extract_main_text
@@ -61,6 +63,41 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("part_shingles", [1 << 20, 3000])
+def test_large_groups_of_near_copies(spark, monkeypatch, part_shingles):
+    """Copies that differ from each other by just about the limit, so that few of them link directly."""
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", part_shingles)
+    own, base, texts = random.Random(11), prose(120).split(), []
+    for k in range(300):
+        words = list(base)
+        for at in own.sample(range(120), own.randrange(1, 8)):
+            words[at] = f"w{k}x{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    component = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(component))
+    assert 1 < len(set(component)) < 250
+
+
+def test_texts_under_one_id_stay_apart(spark):
+    a, b = prose(30), prose(30)
+    rows = [(3, b), (5, b), (5, a), (6, a), (None, a), (None, None)]
+    docs = spark.createDataFrame([(*r, "r", 0.5, 1) for r in rows], "doc_id long, text string, ranges string, toxicity double, n_lines int")
+    found = near_duplicates(docs).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == Counter([(3, 3), (5, 3), (5, 5), (6, 5), (None, 5), (None, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(3, b), (5, a), (None, None)}
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert cleaned.columns == docs.columns and sorted(map(str, cleaned.collect())) == sorted(map(str, docs.collect()))
+
+
 def test_repeated_lines_go_and_the_first_ones_stay(docs, no_docs):
     rows = {r["doc_id"]: r for r in remove_repeated_lines(docs).collect()}
     assert rows[10]["text"] == ROWS[9][1] and rows[11]["text"] == "own text 2"
@@ -127,14 +164,23 @@ def test_quality_statistics(spark, docs, no_docs):
     assert judge(no_docs, labels.limit(0)).count() == 0
 
 
-def test_toxicity_learns_unseen_texts(docs, no_docs):
+@pytest.mark.parametrize("seed", range(5))
+def test_toxicity_learns_unseen_texts(seed):
+    own = random.Random(seed)
+
     def examples(n):
-        marked = [RANDOM.random() < 0.3 for _ in range(n)]
-        return [prose(40) + (" blockhead " if m else " ") + prose(40) for m in marked], [int(m) for m in marked]
+        marked = [own.random() < 0.3 for _ in range(n)]
+        words = lambda: " ".join(own.choices(VOCABULARY, k=40))
+        return [words() + (" blockhead " if m else " ") + words() for m in marked], [int(m) for m in marked]
 
     model = ToxicityModel(*examples(600))
-    texts, labels = examples(200)
-    assert np.mean((model.scores(pa.array(texts)) >= 0.5) == np.array(labels)) > 0.95
+    texts, labels = examples(400)
+    found, toxic = model.scores(pa.array(texts)) >= 0.5, np.array(labels) == 1
+    assert np.mean(found[toxic]) > 0.9 and np.mean(found[~toxic]) < 0.05
+
+
+def test_toxicity_of_odd_texts(docs, no_docs):
+    model = ToxicityModel(["calm words", "a blockhead"] * 20, [0, 1] * 20)
     rows = score(docs, model).collect()
     assert len(rows) == len(ROWS) and all(0 <= r["toxicity"] <= 1 for r in rows)
     assert score(no_docs, ToxicityModel([], [])).count() == 0
