@@ -16,34 +16,46 @@ from lakeshift.llm.line_dedup import remove_repeated_lines
 from lakeshift.llm.near_dedup import near_duplicates
 from lakeshift.llm.packing import pack_documents
 from lakeshift.llm.queries import SEQUENCE_TOKENS, default_tokenizer_file, table, toxicity_model
-from lakeshift.llm.row_keys import KEY, with_key
+from lakeshift.llm.row_keys import KEY, text_key, with_key
 from lakeshift.llm.toxicity import score
 from lakeshift.session import scratch_dir
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those whose id is in ``rejected``; rows without an id stay."""
-    return docs.join(broadcast_if_small(rejected.select("doc_id").distinct()), "doc_id", "leftanti").select(docs.columns)
+    """``docs`` but those in ``rejected`` (``doc_id``, ``text_key``); of a repeated id, only the text meant goes."""
+    gone = rejected.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_gone_id")) & (text_key() == F.col("_gone_key"))
+    return docs.join(broadcast_if_small(gone), same, "leftanti")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in one, so that none can clash with an operator's own."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("_row"))
+
+
+def _together(docs: DataFrame, names: list[str]) -> DataFrame:
+    """The columns ``names`` again, in their order."""
+    return docs.select(*[name if name in ("doc_id", "text") else F.col(f"_row.`{name}`") for name in names])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    return score(docs, toxicity_model(spark, sf_dir)).where("toxicity < 0.5").select(docs.columns)
+    return _together(score(_apart(docs), toxicity_model(spark, sf_dir)).where("toxicity < 0.5"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without line sequences that occurred earlier."""
-    cleaned = remove_repeated_lines(docs)
+    cleaned = _together(remove_repeated_lines(_apart(docs)), docs.columns)
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(kind))
-    return cleaned.select(docs.columns)
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and each repeated row once."""
     groups = near_duplicates(docs).where("not kept").checkpoint()
-    return with_key(_without(docs, groups)).dropDuplicates(["doc_id", KEY]).select(docs.columns)
+    return with_key(_without(docs, groups)).dropDuplicates(["doc_id", KEY]).drop(KEY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
