@@ -148,13 +148,14 @@ def extended(min_words: int, ids: pa.DataType):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(of)),
+                    batch.column(KEY).take(pa.array(of)),
                     pa.array((characters[words.starts[begin]] - origin).astype(np.int32)),
                     pa.array((characters[words.ends[end - 1]] - origin).astype(np.int32)),
                     pa.array(end - begin),
                     pa.array([data[words.starts[b] : words.ends[e - 1]].decode() for b, e in zip(begin, end)], pa.string()),
                     pa.array([sorted(x) for x in sources], pa.list_(ids)),
                 ],
-                ["doc_id", "start", "end", "n_words", "passage", "first_doc_ids"],
+                ["doc_id", KEY, "start", "end", "n_words", "passage", "first_doc_ids"],
             )
 
     return extend
@@ -170,7 +171,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     75 % at 20 and 21 % at 12.
     Rows that repeat id and text are one document. Null and empty texts have no passages.
     """
-    docs = with_key(docs.select("doc_id", "text"))
+    # Half the key is enough to tell the texts of one id apart, and every chunk carries it.
+    docs = with_key(docs.select("doc_id", "text")).withColumn(KEY, F.col(KEY).bitwiseAND(F.lit(0xFFFFFFFF)))
     pieces = chunks(docs)
     digest = ["digest_a", "digest_b"]
     place = F.struct("doc_id", KEY, "word")
@@ -205,19 +207,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     around = with_texts(docs, places).mapInArrow(
         surroundings, f"doc_id {kind.simpleString()}, {KEY} long, word int, side int, around string"
     )
-    around = around.select(place.alias("source"), "side", "around")
+    around = around.select(place.alias("source"), "side", "around").dropDuplicates(["source", "side"])
+    # Dealt out as single rows, which are far smaller on disk than the lists made of them.
     found = (
         edges.join(around, ["source", "side"])
-        .groupBy(F.struct("doc_id", KEY).alias("_doc"))
+        .select(F.struct("doc_id", KEY).alias("_doc"), "run", "side", "word", "around", "first_doc_ids")
+        .repartition("_doc")
+        .groupBy("_doc")
         .agg(F.collect_list(F.struct("run", "side", "word", "around", "first_doc_ids")).alias("edges"))
     )
-    return with_texts(docs, found).mapInArrow(
+    passages = with_texts(docs, found).mapInArrow(
         extended(min_words, to_arrow_type(kind)),
-        f"doc_id {kind.simpleString()}, start int, end int, n_words long, passage string, first_doc_ids array<{kind.simpleString()}>",
+        f"doc_id {kind.simpleString()}, {KEY} long, start int, end int, n_words long, passage string, first_doc_ids array<{kind.simpleString()}>",
     )
+    return passages.dropDuplicates(["doc_id", KEY, "start"]).drop(KEY)
 
 
 def with_texts(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Each document that has a row in ``results`` (``_doc``: id and key), once, with its text and the other columns."""
+    """Each row that has one in ``results`` (``_doc``: id and key), with its text and the other columns.
+
+    Repeated rows stay: dropping them here would move whole texts once more.
+    """
     texts = docs.select(F.struct("doc_id", KEY).alias("_doc"), "text")
-    return texts.join(results, "_doc").dropDuplicates(["_doc"]).select("_doc.*", "text", *results.drop("_doc").columns)
+    return texts.join(results, "_doc").select("_doc.*", "text", *results.drop("_doc").columns)
