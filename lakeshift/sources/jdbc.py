@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.names import is_identifier
 from lakeshift.functions.secrets import redact_passwords_py
+from lakeshift.sources.splits import even_conditions
 
 
 class JdbcError(Exception):
@@ -115,3 +116,35 @@ def read_jdbc_parallel(
         .option("numPartitions", str(num_partitions))
         .load()
     )
+
+
+def read_jdbc_even(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    split_column: str,
+    num_partitions: int,
+    second_column: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The whole table read by about ``num_partitions`` tasks of about equal size, wherever its ids lie.
+
+    The split points come from row counts that the database works out. Both columns hold whole numbers;
+    ``second_column`` cuts values of the first that repeat very often.
+    """
+    _check_table(table)
+    for column in filter(None, (split_column, second_column)):
+        if not is_identifier(column):
+            raise JdbcError(f"not a column name: {column!r}")
+
+    def query(sql: str) -> list[tuple]:
+        return [tuple(row) for row in read_jdbc_query(spark, url, sql, options).collect()]
+
+    second = f'"{second_column}"' if second_column else None
+    try:
+        conditions = even_conditions(query, table, f'"{split_column}"', num_partitions, second)
+        return spark.read.jdbc(url, table, predicates=conditions, properties=dict(options or {}))
+    except JdbcError:
+        raise
+    except Exception as exc:
+        raise JdbcError(redact_passwords_py(f"cannot read {table} from {url}: {exc}")) from exc

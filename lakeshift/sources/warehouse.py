@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshift.sources.jdbc import read_jdbc_parallel, read_jdbc_table
+from lakeshift.sources.jdbc import read_jdbc_even, read_jdbc_table
 
 JDBC_FETCH_ROWS = 10_000
 
@@ -49,21 +49,21 @@ class Warehouse:
         url: str,
         tables: Mapping[str, str],
         options: Mapping[str, str] | None = None,
-        splits: Mapping[str, tuple[str, int]] | None = None,
+        splits: Mapping[str, tuple] | None = None,
     ) -> Warehouse:
         """Tables read over JDBC; ``tables`` maps warehouse name to the database's table or view.
 
         A day unload's filter on such a table is pushed into the database's query. ``splits`` maps a
-        warehouse name to a numeric column and a number of partitions: that table is then read by so many
-        tasks, each a range of the column. Rows are fetched ``JDBC_FETCH_ROWS`` at a time unless
+        warehouse name to a whole-number column, a number of tasks and, if values of the column repeat very
+        often, a second column: that table is then read by about so many tasks of about equal size. Rows are fetched ``JDBC_FETCH_ROWS`` at a time unless
         ``options`` says otherwise.
         """
         options = {"fetchsize": str(JDBC_FETCH_ROWS)} | dict(options or {})
 
         def loader(name: str, relation: str) -> Callable[[], DataFrame]:
             if name in (splits or {}):
-                column, partitions = splits[name]
-                return lambda: read_jdbc_parallel(spark, url, relation, column, partitions, options)
+                column, partitions, *second = splits[name]
+                return lambda: read_jdbc_even(spark, url, relation, column, partitions, *second, options=options)
             return lambda: read_jdbc_table(spark, url, relation, options)
 
         return cls({name: loader(name, relation) for name, relation in tables.items()})
