@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +28,7 @@ class LakeFS:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -68,6 +70,36 @@ class LakeFS:
         finally:
             stream.close()
 
+    def create_exclusively(self, path: str) -> bool:
+        """Create an empty file; false if it exists. Of several callers at once, one succeeds."""
+        fs = self._fs(path)
+        try:
+            if fs.getUri().getScheme() == "file":  # Hadoop's own create only looks first and then writes
+                self._jvm.java.nio.file.Files.createFile(self._jvm.java.io.File(self._path(path).toUri().getPath()).toPath(), self._no_attributes())
+            else:
+                fs.create(self._path(path), False).close()
+        except Py4JJavaError as exc:
+            if "AlreadyExists" in exc.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
+    def _no_attributes(self):
+        kind = self._jvm.java.nio.file.attribute.FileAttribute
+        return self._gateway.new_array(kind, 0)
+
+    def touch(self, path: str) -> None:
+        """Write a small file anew, so that its time is the storage's present; fails if it is gone."""
+        fs = self._fs(path)
+        fs.getFileStatus(self._path(path))
+        stream = fs.create(self._path(path), True)
+        stream.write(bytearray(b"."))
+        stream.close()
+
+    def modified(self, path: str) -> dict[str, int]:
+        """When each file of a directory was last written, in milliseconds of the storage's clock."""
+        return {s.getPath().getName(): int(s.getModificationTime()) for s in self._fs(path).listStatus(self._path(path))}
+
     def delete_own(self, path: str) -> None:
         """Remove a scratch path that the caller created earlier in the same run."""
         self._fs(path).delete(self._path(path), True)

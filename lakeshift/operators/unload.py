@@ -103,6 +103,8 @@ class UnloadResult:
     status: str  # 'written' or 'skipped'
     target: str
     rows_written: int = 0
+    started_at: dt.datetime | None = None  # set by runs that hold their table
+    finished_at: dt.datetime | None = None
 
 
 # A stream's file sink lists its files here, and readers then see no others.

@@ -19,6 +19,7 @@ TABLES = [
     "run_outputs",
     "retention_settings",
     "source_columns",
+    "lineitem",
 ]
 
 
