@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lakeshift import jobs
 from lakeshift.operators import batch as batch_ops
 from lakeshift.operators import unload as u
+from lakeshift.lakefs import LakeFS
 from lakeshift.plans import requests as req_sql
+from lakeshift.sources.warehouse import Warehouse
 from tests.helpers import data_dir, duck
 
 SOURCES = {"demo_master.orders": "order_snapshots", "demo_master.payments": "payment_rows"}
@@ -159,6 +161,31 @@ def test_batch_killed_between_staging_and_commit_finishes_the_commit(spark, tmp_
     assert _lake_counts(spark, str(tmp_path / "b")) == _lake_counts(spark, str(tmp_path / "a"))
 
 
+def test_an_append_moved_half_way_is_finished_by_a_restart(spark, tmp_path, monkeypatch):
+    rows = spark.range(8).repartition(4)
+    warehouse = Warehouse.from_frames({"shop.items": rows})
+    # Made up for the test: requests with placeholder connection values.
+    requests = spark.createDataFrame(
+        [(k, dt.datetime(2026, 1, k), "shop.items", "n", "parquet", "append", "s3://lake", "jdbc:x", "c", "r", None, None) for k in (1, 2, 3)],
+        jobs.table(spark, data_dir("sf0.001"), "unload_requests").schema,
+    )
+    location, rename, moved = u.rebase_location(str(tmp_path / "lake")), LakeFS.rename, []
+
+    def failing(fs, source, target):
+        moved.append(target)
+        return len(moved) != 4 and rename(fs, source, target)
+
+    monkeypatch.setattr(LakeFS, "rename", failing)
+    with pytest.raises(batch_ops.CommitPending):
+        batch_ops.unload_batch(spark, warehouse, requests, str(tmp_path / "ledger"), location=location)
+    lake = location("s3://lake/shop/parquet/items")
+    assert 8 < spark.read.parquet(lake).count() < 16
+    monkeypatch.setattr(LakeFS, "rename", rename)
+    ledger = batch_ops.unload_batch(spark, warehouse, requests, str(tmp_path / "ledger"), location=location)
+    assert sorted((r["request_id"], r["status"], r["rows_written"]) for r in ledger.collect()) == [(k, "written", 8) for k in (1, 2, 3)]
+    assert {r["count"] for r in spark.read.parquet(lake).groupBy("id").count().collect()} == {3}
+
+
 def test_unload_metrics_sums_the_ledger(spark, tmp_path):
     folder = data_dir("odd")
     ledger = jobs.unload_batch(spark, folder, lake_base=str(tmp_path / "a"), ledger_dir=str(tmp_path / "la"))
