@@ -11,19 +11,21 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pages that the scores are learned from at most.
+from lakeshift.llm.samples import sample_by_hash
+
+# Pages that the scores are learned from, about.
 LABELLED_PAGES = 1000
-# A comment, an element whose content is no text, or a tag.
+# A comment, an element whose content is no text, or a tag. Quotes only count right after an equals sign.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*>?",
+    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)(?:>|\Z)|<[!?/][^>]*>?",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -36,16 +38,34 @@ _MARKED = frozenset(["article", "main"])
 _APART = frozenset("nav header footer aside form button dialog menu".split())
 # Of these, only a form is also put around whole pages.
 _NO_WRAPPERS = _APART - {"form"}
+# Names of parts that are never main text, whatever else their name says.
 _APART_NAMES = re.compile(
-    r"(?:^|[-_ ])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|cookies?|consent"
-    r"|notice|popup|modal|comments?|disqus|share|social|related|newsletter|subscribe)(?:$|[-_ ])",
+    r"(?:^|[-_ ])(?:ads?|advert\w*|sponsored|breadcrumbs?|sidebar|cookies?|consent|popup|modal|comments?|disqus|newsletter|subscribe)(?:$|[-_ ])",
     re.IGNORECASE,
 )
+# Names that also occur in an article's own (``related-work``, ``share-prices``): they count alone or with words for layout.
+_APART_WORDS = frozenset("banner sponsor sponsors promo promos promotion nav navbar navigation menu footer header notice share sharing social related".split())
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons container content fixed global icons inner items left links list main media mobile more"
+    " page panel posts right section site sticky stories top widget wrap wrapper".split()
+)
 # Their names describe the page, not a part of it.
 _WHOLE_PAGE = frozenset(["html", "head", "body"])
+_COUNTS = pa.schema([("kind", pa.string()), ("name", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())])
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def names_apart(names: str) -> bool:
+    """Whether an element's class, id or role says that it is no main text."""
+    if _APART_NAMES.search(names):
+        return True
+    for name in names.lower().split():
+        words = set(re.split("[-_]+", name)) - {""}
+        if words & _APART_WORDS and words <= _APART_WORDS | _LAYOUT_WORDS:
+            return True
+    return False
+
+
 def page_parts(page: str) -> list[tuple[str, str, bool, str]]:
     """The parts of a page in order: container, text, whether it stands apart, and the tag before it.
 
@@ -69,7 +89,7 @@ def page_parts(page: str) -> list[tuple[str, str, bool, str]]:
             container = open_elements[-1][1]
             names = " ".join("".join(n) for n in _NAMES.findall(found[4])) if found[4] else ""
             if name in _CONTAINERS or names and name not in _WHOLE_PAGE:
-                apart = name in _APART or bool(_APART_NAMES.search(names))
+                apart = name in _APART or names_apart(names)
                 containers.append(Container(f"{name} {names}".strip().lower(), container, apart))
                 container = len(containers) - 1
             open_elements.append((name, container))
@@ -124,22 +144,33 @@ def clear_wrappers(containers: list[Container], parts: list[tuple[int, str, str]
             holders.add(containers[k].parent)
 
 
+def marked_counts(page: str) -> Iterator[tuple[str, str, bool, int]]:
+    """From a page that marks its content: words of each container and tags of each name, inside the content or not."""
+    parts = page_parts(page)
+    marked = [container.split(" ")[0] in _MARKED for container, *_ in parts]
+    if not any(marked):
+        return
+    first, last = marked.index(True), len(marked) - marked[::-1].index(True)
+    counts = Counter()
+    for k, (container, text, apart, tag) in enumerate(parts):
+        inside = first <= k < last and not apart
+        counts["word", container, inside] += len(text.split())
+        counts["tag", tag, inside] += 1
+    for (kind, name, inside), n in counts.items():
+        yield kind, name, inside, n
+
+
 class RegionScores:
-    """What a word scores in each container, and what each tag costs."""
+    """What a word scores in each container, and what each tag costs.
+
+    ``counts`` holds (``word`` or ``tag``, name, whether inside the content, number), as :func:`marked_counts` gives them.
+    """
 
-    def __init__(self, pages: list[str]):
+    def __init__(self, counts: Iterable[tuple[str, str, bool, int]]):
         # Without evidence, a word scores 1.
         words, tags = defaultdict(lambda: [1.0, math.e]), defaultdict(lambda: [1.0, 1.0])
-        for page in pages:
-            parts = page_parts(page)
-            marked = [any(container.split(" ")[0] == m for m in _MARKED) for container, *_ in parts]
-            if not any(marked):
-                continue
-            first, last = marked.index(True), len(marked) - marked[::-1].index(True)
-            for k, (container, text, apart, tag) in enumerate(parts):
-                inside = first <= k < last and not apart
-                words[container][inside] += len(text.split())
-                tags[tag][inside] += 1
+        for kind, name, inside, n in counts:
+            (words if kind == "word" else tags)[name][inside] += n
         self.words = {k: max(-3.0, min(3.0, math.log(b / a))) for k, (a, b) in words.items()}
         self.tags = {k: -0.2 - 0.8 * a / (a + b) for k, (a, b) in tags.items()}
 
@@ -171,17 +202,33 @@ class RegionScores:
         return " ".join(html.unescape("".join(pieces)).split())
 
 
+def learn_scores(pages: DataFrame) -> RegionScores:
+    """Scores from about ``LABELLED_PAGES`` pages at most. Tasks count, and only names with their totals leave them.
+
+    Names that a single page uses once say nothing of other pages and are left out.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row for page in batch.column("html").to_pylist() for row in marked_counts(page)]
+            yield pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, row)) for row in rows], _COUNTS)
+
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)\\b")).select("page_id", "html")
+    counts = sample_by_hash(marked, LABELLED_PAGES, "page_id", "html").select("html")
+    counts = counts.mapInArrow(count, "kind string, name string, inside boolean, n long")
+    totals = counts.groupBy("kind", "name", "inside").agg(F.sum("n").alias("n")).where("n > 1")
+    return RegionScores([tuple(row) for row in totals.collect()])
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each row of ``pages`` (``html``).
 
     ``text`` is the article as one line: character references decoded, white space made single,
     menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    left out. It is empty if there is none, and for a null page. Scores are learned from at most
-    ``LABELLED_PAGES`` pages, those with the lowest hash.
+    left out. It is empty if there is none, and for a null page. Scores are learned from the pages
+    themselves, by :func:`learn_scores`.
     """
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)\\b"))
-    sample = marked.select("html").orderBy(F.xxhash64("html")).limit(LABELLED_PAGES).collect()
-    scores = RegionScores([row["html"] for row in sample])
+    scores = learn_scores(pages)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,8 @@
 """Judging page addresses: fixed rules first, gradient-boosted trees for the rest.
 
-The trees see lexical features only. They learn from the addresses that the rules decide.
+The trees see lexical features only. They learn from the addresses that the rules decide: one half
+of them tells how often each suffix and section is blocked, the other half trains the trees. So no
+example's own label is among its features.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.llm.samples import sample_by_hash
 from lakeshift.session import checkpoint_root
 
-# Labelled addresses that the trees are trained on at most.
+# Labelled addresses that the trees are trained on, about.
 TRAINING_ROWS = 20_000
+# Examples at the overall rate that each suffix and section starts with.
+PRIOR_ROWS = 10
 FEATURES = [
     "url_length",
     "host_length",
@@ -27,7 +32,7 @@ FEATURES = [
     "parameters",
     "entropy",
     "suffix_blocked",
-    "suffix_seen",
+    "section_blocked",
 ]
 
 
@@ -53,7 +58,7 @@ def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
 
 def _lexical(pages: DataFrame) -> DataFrame:
-    """Lexical features of ``url``, and ``suffix``: the last two labels of the host."""
+    """Lexical features of ``url``, ``suffix`` (the host's last two labels) and ``section`` (the path's first part)."""
     url = F.coalesce("url", F.lit(""))
     length = F.greatest(F.length(url), F.lit(1))
     letters = F.filter(F.split(F.col("host"), ""), lambda c: c != "")
@@ -70,17 +75,28 @@ def _lexical(pages: DataFrame) -> DataFrame:
             "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double"),
             "entropy": F.coalesce(entropy, F.lit(0.0)),
             "suffix": F.substring_index("host", ".", -2),
+            "section": F.regexp_extract("path", "^/([^/]*)/", 1),
         }
     )
 
 
+def _with_rates(features: DataFrame, examples: DataFrame, names: list[str]) -> DataFrame:
+    """Adds the share of ``examples`` blocked under each row's value of ``names``; the overall share if new."""
+    overall = examples.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    for name in names:
+        rate = (F.sum("label") + PRIOR_ROWS * overall) / (F.count("*") + PRIOR_ROWS)
+        rates = examples.groupBy(name).agg(rate.alias(f"{name}_blocked"))
+        features = features.join(rates, name, "left").fillna(overall, [f"{name}_blocked"])
+    return features
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], training_rows: int = TRAINING_ROWS) -> DataFrame:
     """The verdict on each row of ``pages`` (``page_id``, ``url``).
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``. Returns ``page_id``, ``host``, ``path``,
     ``rule`` (the longest that fits, or null), ``verdict`` and ``score`` (the trees' probability of
-    ``block``; null where a rule decides). At most ``training_rows`` addresses, those with the lowest hash, train the
-    trees. If the rules give fewer than two kinds of example, the rest is allowed. A null url or one
+    ``block``; null where a rule decides). About ``training_rows`` addresses at most, those with the lowest hash,
+    train the trees. If the rules give fewer than two kinds of example, the rest is allowed. A null url or one
     without ``://`` has an empty host and path and is judged by the trees.
     """
     checkpoint_root(pages.sparkSession)
@@ -89,17 +105,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], training_rows: int = TRA
     named = named.withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))
     blocked = reduce(lambda a, b: a | b, [F.col("rule") == r for r, v in rules.items() if v == "block"], F.lit(False))
     features = _lexical(named).withColumn("label", F.when(F.col("rule").isNotNull(), blocked.cast("double")))
-    suffixes = features.where("label is not null").groupBy("suffix").agg(F.sum("label").alias("bad"), F.count("*").alias("seen"))
-    features = features.join(suffixes, "suffix", "left").withColumns(
-        {
-            # Smoothed, and without the row's own label.
-            "suffix_blocked": (F.coalesce(F.col("bad") - F.coalesce("label", F.lit(0.0)), F.lit(0.0)) + 1)
-            / (F.coalesce(F.col("seen") - F.col("label").isNotNull().cast("int"), F.lit(0)) + 2),
-            "suffix_seen": F.log1p(F.coalesce("seen", F.lit(0))),
-        }
-    )
+    counted = F.pmod(F.xxhash64("url"), F.lit(2)) == 0
+    features = _with_rates(features, features.where(F.col("label").isNotNull() & counted), ["suffix", "section"])
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
-    examples = assembled.where("label is not null").orderBy(F.xxhash64("url", "page_id")).limit(training_rows)
+    examples = sample_by_hash(assembled.where(F.col("label").isNotNull() & ~counted), training_rows, "page_id", "url")
     examples = examples.select("features", "label").checkpoint()
     verdict = F.when(blocked, "block").otherwise("allow")
     if examples.select("label").distinct().count() < 2:

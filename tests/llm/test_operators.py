@@ -196,6 +196,17 @@ def test_urls_follow_the_longest_rule(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_urls_without_a_rule_follow_their_likeness(spark):
+    """Made-up addresses: the rules name the sections of one domain, and another domain has the same ones."""
+    own = random.Random(5)
+    sections = ["news", "docs", "casino", "blog"]
+    urls = [(k, f"http://h{own.randrange(50)}.example.{own.choice(['org', 'net'])}/{own.choice(sections)}/{own.randrange(9999)}") for k in range(1500)]
+    rows = judge_urls(spark.createDataFrame([*urls, urls[0]], "page_id long, url string"), {"org/": "allow", "org/casino/": "block"}).collect()
+    unseen = [(r["path"].startswith("/casino/"), r["verdict"] == "block") for r in rows if r["rule"] is None]
+    assert len(rows) == 1501 and len(unseen) > 500 and 0.5 < np.mean([not bad for bad, _ in unseen]) < 0.85
+    assert np.mean([bad == blocked for bad, blocked in unseen]) > 0.95
+
+
 def test_main_text(spark):
     article = "<nav><a>Menu</a></nav><article><h1>T&amp;A</h1><p>Some  <b>b</b>old words<br>here.</p><div class='ad'>Buy</div><p>End</article><footer>F</footer>"
     plain = "<nav><a>Menu</a></nav><div><p>Only this text counts.</p></div><script>var a='</p>'</script>"
@@ -234,3 +245,14 @@ def test_main_text_around_long_link_lists(spark):
         f"<nav><a>Menu</a></nav><div><h1>Headline</h1>{links}<p>{'Some words. ' * 20}</p>{links}<p>The end.</p></div><footer>F</footer>",
     ]
     assert main_texts(spark, *pages) == ["Headline " + "Some words. " * 20 + "The end."] * 2
+
+
+def test_main_text_keeps_parts_named_like_boxes(spark):
+    pages = [
+        "<article><p>Before it.</p><section id='related-work'><p>What others found.</p></section><p>After it.</p></article>",
+        "<article><p>Before it.</p><div class='share-prices'>They fell.</div><div class='share-buttons'>Tweet</div><p>After it.</p></article>",
+        "<article><p title=\"a\"\">Some text</p><p class=x\">and \"more\" of it</p><p title=\"a > b\">to the end.</p></article>",
+        f"<article><p>{'Very long. ' * 100000}</p></article>",
+    ]
+    expected = ["Before it. What others found. After it.", "Before it. They fell. After it.", 'Some text and "more" of it to the end.']
+    assert main_texts(spark, *pages, *pages) == [*expected, ("Very long. " * 100000).strip()] * 2
