@@ -1,11 +1,8 @@
-"""A current-state table of orders, kept up to date by upserting one day of snapshots at a time.
+"""A current-state table of orders: one row per order, that of its latest day.
 
-The table is a base with one row per order, and a delta folder ``day=<date>/`` for each day applied
-since the base was written. A delta holds one row per order, the one loaded last, and is written
-with Spark's overwrite mode, so applying a day twice, or again after a stop, leaves the same files.
-Reading picks, per order, the row of its latest day. When many deltas have gathered, they are folded
-with the base into the next one, so a read never scans the whole history. Each base and its deltas
-have a numbered folder; a new one counts once its base is complete.
+A run joins the stored table with the days it is given and writes the next copy of the table. Readers use the
+newest copy that was written to its end, so a run that is stopped changes nothing, and repeating a day
+changes nothing either. Older copies may be deleted at any time.
 """
 
 from __future__ import annotations
@@ -14,86 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.lakefs import LakeFS
-from lakeshift.operators.snapshots import DAY, ORDER, latest_row
+from lakeshift.operators.snapshots import DAY, ORDER
 
-# Days applied on top of a base before they are folded into the next one.
-FOLD_DAYS = 30
 
+def _copies(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders of all copies, oldest first."""
+    return sorted(e.name for e in LakeFS(spark).listing(table_dir) if e.is_dir and e.name.startswith("copy-"))
 
-def _folder(state_dir: str, version: int) -> str:
-    return f"{state_dir.rstrip('/')}/v{version:06d}"
 
+def current_orders(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The stored table; empty before the first run."""
+    for name in reversed(_copies(spark, table_dir)):
+        if LakeFS(spark).exists(f"{table_dir}/{name}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(f"{table_dir}/{name}")
+    return spark.createDataFrame([], schema)
 
-def _version(spark: SparkSession, state_dir: str) -> int:
-    """The number of the newest complete base; 0 before the first."""
-    fs = LakeFS(spark)
-    numbers = [int(e.name[1:]) for e in fs.listing(state_dir) if e.is_dir and e.name.startswith("v")]
-    return max((n for n in numbers if fs.exists(f"{_folder(state_dir, n)}/base/_SUCCESS")), default=0)
 
+def upserted(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``stored`` after each day of ``snapshots``, in ascending order, replaced or added its orders' rows.
 
-def merged_days(spark: SparkSession, state_dir: str) -> set[str]:
-    """The days applied since the base was written."""
-    root = f"{_folder(state_dir, _version(spark, state_dir))}/deltas"
-    # Dynamic partition overwrite moves each day folder into place only when the job commits.
-    return {e.name.split("=", 1)[1] for e in LakeFS(spark).listing(root) if e.is_dir and e.name.startswith("day=")}
-
-
-def _deltas(spark: SparkSession, state_dir: str, schema) -> DataFrame:
-    root = f"{_folder(state_dir, _version(spark, state_dir))}/deltas"
-    return spark.read.schema(schema).parquet(root).select(*schema.names)
-
-
-def current_table(spark: SparkSession, state_dir: str, schema) -> DataFrame:
-    """The table as of the last applied day: per order, its row on its latest day."""
-    version = _version(spark, state_dir)
-    base = spark.createDataFrame([], schema)
-    if version:
-        base = spark.read.schema(schema).parquet(f"{_folder(state_dir, version)}/base")
-    if not merged_days(spark, state_dir):
-        return base
-    rest = [c for c in schema.names if c not in (ORDER, DAY, "loaded_at")]
-    rows = base.unionByName(_deltas(spark, state_dir, schema))
-    latest = rows.groupBy(ORDER).agg(F.max(F.struct(DAY, "loaded_at", *rest)).alias("row"))
-    return latest.select(ORDER, "row.*").select(*schema.names)
-
-
-def apply_days(snapshots: DataFrame, state_dir: str) -> None:
-    """Upsert all days of ``snapshots``: one scan, one shuffle and one write for all of them.
-
-    Each day's rows replace that day's delta folder, so re-running changes nothing.
+    The last day to do so is an order's latest, and within a day the row loaded last counts. So one grouping gives
+    what merging the days one by one would. Rows without a day are left out.
     """
-    cols = snapshots.columns
-    picked = snapshots.where(F.col(DAY).isNotNull()).groupBy(ORDER, DAY).agg(latest_row(cols).alias("row"))
-    deltas = picked.select(ORDER, DAY, "row.*").select(*cols).withColumn("day", F.date_format(F.col(DAY), "yyyy-MM-dd"))
-    (
-        deltas.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{_folder(state_dir, _version(snapshots.sparkSession, state_dir))}/deltas")
-    )
-
-
-def fold(spark: SparkSession, state_dir: str, schema) -> None:
-    """Write the current table as the next base. Readers of the one before are not disturbed."""
-    following = _folder(state_dir, _version(spark, state_dir) + 1)
-    current_table(spark, state_dir, schema).write.mode("overwrite").parquet(f"{following}/base")
-
+    rest = [c for c in stored.columns if c not in (ORDER, DAY, "loaded_at")]
+    rows = stored.unionByName(snapshots.where(F.col(DAY).isNotNull()))
+    latest = rows.groupBy(ORDER).agg(F.max(F.struct(DAY, "loaded_at", *rest)).alias("row"))
+    return latest.select(ORDER, "row.*").select(*stored.columns)
 
-def merge_current_orders(
-    spark: SparkSession, snapshots: DataFrame, state_dir: str, fold_days: int = FOLD_DAYS
-) -> DataFrame:
-    """Merge ``snapshots`` into the table, day by day, and return the current table.
 
-    Days already stored are merged again with what they hold, so late and newer rows count
-    and a repeated run changes nothing.
-    """
-    schema = snapshots.schema
-    if merged_days(spark, state_dir):
-        days = snapshots.select(DAY).where(F.col(DAY).isNotNull()).distinct()
-        stored = _deltas(spark, state_dir, schema).join(days, DAY, "leftsemi")
-        snapshots = snapshots.unionByName(stored.select(snapshots.columns))
-    apply_days(snapshots, state_dir)
-    if len(merged_days(spark, state_dir)) >= fold_days:
-        fold(spark, state_dir, schema)
-    return current_table(spark, state_dir, schema)
+def merge_current_orders(spark: SparkSession, snapshots: DataFrame, table_dir: str) -> DataFrame:
+    """Merge the days of ``snapshots`` into the table in ``table_dir`` and return it. One run at a time."""
+    table_dir = table_dir.rstrip("/")
+    copies = _copies(spark, table_dir)
+    following = int(copies[-1].removeprefix("copy-")) + 1 if copies else 1
+    merged = upserted(current_orders(spark, table_dir, snapshots.schema), snapshots)
+    merged.write.parquet(f"{table_dir}/copy-{following:09d}")
+    return current_orders(spark, table_dir, snapshots.schema)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshift.operators.merge import merge_current_orders, merged_days
+from lakeshift.operators.merge import current_orders, merge_current_orders
 from lakeshift.operators.schedules import backfill_catchup, unload_daily_all_tables
 from lakeshift.operators.unload import UnloadError, UnloadRequest, unload, unload_backfill
 from lakeshift.sources.warehouse import Warehouse
@@ -26,13 +26,26 @@ def test_merging_a_stored_day_again_takes_newer_and_late_rows(spark, tmp_path):
         assert {r["order_id"]: r["order_status"] for r in table.collect()} == {1: "packed", 2: "paid", 3: "paid"}
 
 
-def test_folding_deltas_into_a_base_keeps_the_table(spark, tmp_path):
+def test_merging_days_one_by_one_or_at_once_gives_the_same_table(spark, tmp_path):
+    day = lambda n: dt.date(2026, 1, n)
+    rows = [(1, day(1), "paid"), (1, day(3), "sent"), (2, day(2), "paid"), (3, None, "lost"), (2, day(1), "new"), (1, day(3), "sent")]
+    orders = spark.createDataFrame([(i, d, status, dt.datetime(2026, 1, 9)) for i, d, status in rows], SCHEMA)
     state = str(tmp_path / "state")
-    merge_current_orders(spark, _orders(spark, (1, "paid", 1), (3, "paid", 1)), state, fold_days=1)
-    assert merged_days(spark, state) == set()
-    for _ in range(2):
-        table = merge_current_orders(spark, _orders(spark, (1, "packed", 5), (3, "late", 0)), state)
-        assert {r["order_id"]: r["order_status"] for r in table.collect()} == {1: "packed", 3: "paid"}
+    for n in (1, 2, 3, 1):
+        table = merge_current_orders(spark, orders.where(F.col("snapshot_day") == day(n)), state)
+    whole = merge_current_orders(spark, orders, str(tmp_path / "whole"))
+    assert sorted(table.collect()) == sorted(whole.collect())
+    assert {r["order_id"]: r["order_status"] for r in whole.collect()} == {1: "sent", 2: "paid"}
+
+
+def test_a_copy_that_was_cut_off_is_not_read(spark, tmp_path):
+    state = tmp_path / "state"
+    merge_current_orders(spark, _orders(spark, (1, "paid", 1), (2, "paid", 1)), str(state))
+    _orders(spark, (1, "cut off", 2)).write.parquet(str(state / "copy-000000002"))
+    (state / "copy-000000002" / "_SUCCESS").rename(tmp_path / "mark")
+    assert current_orders(spark, str(state), _orders(spark).schema).count() == 2
+    table = merge_current_orders(spark, _orders(spark, (3, "paid", 1)), str(state))
+    assert {r["order_id"]: r["order_status"] for r in table.collect()} == {1: "paid", 2: "paid", 3: "paid"}
 
 
 def test_catch_up_writes_an_unfinished_round_again(spark, tmp_path):
