@@ -78,13 +78,16 @@ def target_path_resolution(spark, tables_dir):
     return req.target_path_resolution(table(spark, tables_dir, "unload_requests"))
 
 
-def unload_request_handler(spark, tables_dir, counters_path: str | None = None):
+def unload_request_handler(spark, tables_dir, counters_path: str | None = None, start=None):
     """The handler's decision per request: launch a named export job or reject it.
 
-    The counter points of the invocations and rejections are stored at ``counters_path``.
+    The counter points of the invocations and rejections are stored at ``counters_path``. ``start`` runs the jobs: it
+    is called once with a row for each launch, as :func:`lakeshift.plans.requests.job_launches` gives them.
     """
     requests = table(spark, tables_dir, "unload_requests")
     req.handler_counters(requests).write.mode("append").parquet(counters_path or scratch_dir(spark, "handler-counters"))
+    if start is not None:
+        start(req.job_launches(requests))
     return req.handle_requests(requests)
 
 

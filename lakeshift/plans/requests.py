@@ -77,6 +77,15 @@ def handle_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def job_launches(requests: DataFrame) -> DataFrame:
+    """What each launched export job is given: its name and the nine arguments exactly as sent.
+
+    The URL among them may hold a password, so the rows are for the job only, not for logs or reports.
+    """
+    launched = dedup_requests(requests).where(launched_col())
+    return launched.select("request_id", "received_at", job_name_col().alias("job_name"), *JOB_ARGUMENTS)
+
+
 def handler_counters(requests: DataFrame) -> DataFrame:
     """Counter points the handler emits: one invocation per request, one error per rejection."""
     decided = dedup_requests(requests).select("received_at", launched_col().alias("launched"))

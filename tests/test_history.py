@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators.history import ledger_history, run_attempts
 from lakeshift.operators.unload import rebase_location
+from lakeshift.plans.requests import JOB_ARGUMENTS, handle_requests, job_launches
 from lakeshift.sources.warehouse import Warehouse
 
 REQUESTS = (
@@ -44,3 +45,16 @@ def test_failed_requests_are_tried_once_more_in_the_next_run(spark, tmp_path):
     ]
     assert "secret" not in str(ledger.collect())
     assert spark.read.parquet(str(tmp_path / "lake"), recursiveFileLookup=True).count() == 8
+
+
+def test_launched_jobs_get_their_fields_as_sent(spark):
+    odd = list(_request(1, 1, " Demo.A ", "APPEND"))
+    odd[4] = " Csv"
+    rejected = list(_request(2, 1, "demo.a"))
+    rejected[7] = None
+    requests = spark.createDataFrame([tuple(odd), tuple(odd), tuple(rejected)], REQUESTS)
+    launches = job_launches(requests).collect()
+    assert [r["job_name"] for r in launches] == [" Demo.A _ExtractToDataLake"]
+    sent = dict(zip(requests.columns, odd))
+    assert {name: launches[0][name] for name in JOB_ARGUMENTS} == {name: sent[name] for name in JOB_ARGUMENTS}
+    assert "secret" not in str(handle_requests(requests).collect())
