@@ -201,3 +201,47 @@ def test_unload_metrics_sums_the_ledger(spark, tmp_path):
         for r in batch_ops.unload_metrics(ledger).collect()
     }
     assert got == want
+
+
+def _day_requests(spark, wanted):
+    # Made up for the test: requests with placeholder connection values.
+    return spark.createDataFrame(
+        [(k, dt.datetime(2026, 1, 1, 0, k), "shop.items", "y", fmt, mode, "s3://lake", "jdbc:x", "c", "r", "day", day)
+         for k, (fmt, mode, day) in enumerate(wanted, 1)],
+        jobs.table(spark, data_dir("sf0.001"), "unload_requests").schema,
+    )
+
+
+def test_days_of_many_requests_are_copied_together(spark, tmp_path, monkeypatch):
+    rows = spark.sql("SELECT id, date_add(DATE '2026-01-01', CAST(id % 3 AS INT)) AS day FROM range(12)")
+    first, second, third = "2026-01-01", "2026-01-02", "2026-01-03"
+    wanted = [("parquet", "append", first), ("parquet", "append", first), ("parquet", "append", second),
+              ("parquet", "overwrite", second), ("parquet", "append", second), ("parquet", "ignore", first),
+              ("parquet", "error", third), ("parquet", "error", third), ("orc", "overwrite", first), ("orc", "append", first)]
+    alone = []
+    execute = batch_ops.execute_unload
+    monkeypatch.setattr(batch_ops, "execute_unload", lambda *args, **kwargs: alone.append(args) or execute(*args, **kwargs))
+    location = u.rebase_location(str(tmp_path / "lake"))
+
+    def run(name, requests):
+        ledger = batch_ops.unload_batch(spark, Warehouse.from_frames({"shop.items": rows}), requests, str(tmp_path / name), location=location)
+        return {r["request_id"]: (r["status"], r["rows_written"]) for r in ledger.collect()}
+
+    def copies(file_format):
+        stored = spark.read.format(file_format).load(location(f"s3://lake/shop/{file_format}/items"))
+        return {(r["day_key"].isoformat(), r["id"]): r["count"] for r in stored.groupBy("day_key", "id").count().collect()}
+
+    written = ("written", 4)
+    assert run("one", _day_requests(spark, wanted)) == {
+        1: written, 2: written, 3: written, 4: written, 5: written, 6: ("skipped", 0), 7: written, 8: ("failed", 0), 9: written, 10: written,
+    }
+    assert not alone
+    times = {first: 2, second: 2, third: 1}
+    expected = {(day, i): n for k, (day, n) in enumerate(times.items()) for i in range(k, 12, 3)}
+    assert copies("parquet") == expected
+    assert copies("orc") == {(first, i): 2 for i in range(0, 12, 3)}
+    # A second batch replaces a day of the first one and adds to another; a day without rows is a copy too.
+    later = [("parquet", "overwrite", first), ("parquet", "append", first), ("parquet", "append", third), ("parquet", "append", "2027-01-01")]
+    assert run("two", _day_requests(spark, later)) == {1: written, 2: written, 3: written, 4: ("written", 0)}
+    assert copies("parquet") == expected | {(third, i): 2 for i in range(2, 12, 3)}
+    assert os.path.isdir(location("s3://lake/shop/parquet/items/day_key=2027-01-01"))
