@@ -315,3 +315,11 @@ def test_catch_up_restarted_after_a_stop_numbers_rounds_as_one_run(spark, tmp_pa
     resumed = schedules.backfill_catchup(spark, w, "demo.t", stopped_root, progress)
     assert rows(resumed) == rows(whole)
     assert sorted(r["round"] for r in whole.collect()) == [1] * 7 + [2] * 7 + [3] * 6
+
+
+def test_a_large_csv_copy_is_cut_into_files(spark, root, monkeypatch):
+    monkeypatch.setattr(writers, "CSV_FILE_ROWS", 4)
+    table = Warehouse.from_frames({"shop.items": spark.range(10).coalesce(1)})
+    u.unload(spark, table, u.UnloadRequest("shop.items", root, file_format="csv"))
+    assert len([name for name in os.listdir(f"{root}/shop/csv/items") if name.endswith(".csv")]) == 3
+    assert sorted(r[0] for r in spark.read.csv(f"{root}/shop/csv/items", schema="id bigint").collect()) == list(range(10))
