@@ -8,10 +8,12 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakeshift.llm import near_dedup
+from lakeshift.llm.components import connected_components
 from lakeshift.llm.contamination import contamination
 from lakeshift.llm.line_dedup import remove_repeated_lines
 from lakeshift.llm.main_text import extract_main_text
@@ -63,6 +65,17 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_components_take_no_round_too_many(spark, monkeypatch):
+    stored, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *args: stored.append(1) or checkpoint(self, *args))
+    stars = spark.createDataFrame([(1, 2), (3, 1), (7, 8), (9, 9)], "a long, b long")
+    assert {tuple(r) for r in connected_components(stars).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+    assert len(stored) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(60, 50), (60, 55)], "a long, b long")
+    expected = {(i, 0) for i in range(41)} | {(50, 50), (55, 50), (60, 50)}
+    assert {tuple(r) for r in connected_components(chain).collect()} == expected
+
+
 @pytest.mark.parametrize("part_shingles", [1 << 20, 3000])
 def test_large_groups_of_near_copies(spark, monkeypatch, part_shingles):
     """Copies that differ from each other by just about the limit, so that few of them link directly."""
