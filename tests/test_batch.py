@@ -245,3 +245,18 @@ def test_days_of_many_requests_are_copied_together(spark, tmp_path, monkeypatch)
     assert run("two", _day_requests(spark, later)) == {1: written, 2: written, 3: written, 4: ("written", 0)}
     assert copies("parquet") == expected | {(third, i): 2 for i in range(2, 12, 3)}
     assert os.path.isdir(location("s3://lake/shop/parquet/items/day_key=2027-01-01"))
+
+
+def test_refused_requests_share_a_ledger_file_and_one_look_at_the_source(spark, tmp_path):
+    rows, reads = spark.sql("SELECT id, DATE '2026-01-01' AS day FROM range(4)"), []
+    warehouse = Warehouse({"shop.items": lambda: reads.append(1) or rows.withColumn("tags", F.array("id"))})
+    day = "2026-01-01"
+    # CSV cannot hold the list, and an existing day refuses the mode `error`.
+    wanted = [("parquet", "append", day)] + [("parquet", "error", day)] * 20 + [("csv", "append", day)] * 20 + [("parquet", "append", day)]
+    ledger = batch_ops.unload_batch(
+        spark, warehouse, _day_requests(spark, wanted), str(tmp_path / "ledger"), location=u.rebase_location(str(tmp_path / "lake"))
+    )
+    outcomes = {r["request_id"]: (r["status"], r["rows_written"]) for r in ledger.collect()}
+    assert outcomes == {k: ("written", 4) if k in (1, 42) else ("failed", 0) for k in range(1, 43)}
+    assert len(list((tmp_path / "ledger" / "records").glob("*.json"))) <= 4
+    assert len(reads) <= 3
