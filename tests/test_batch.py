@@ -260,3 +260,47 @@ def test_refused_requests_share_a_ledger_file_and_one_look_at_the_source(spark,
     assert outcomes == {k: ("written", 4) if k in (1, 42) else ("failed", 0) for k in range(1, 43)}
     assert len(list((tmp_path / "ledger" / "records").glob("*.json"))) <= 4
     assert len(reads) <= 3
+
+
+def test_copies_moved_together_share_a_ledger_file(spark, tmp_path):
+    rows = spark.sql("SELECT id, date_add(DATE '2026-01-01', CAST(id AS INT)) AS day FROM range(20)")
+    wanted = [("parquet", "append", (dt.date(2026, 1, 1) + dt.timedelta(k)).isoformat()) for k in range(20)]
+    ledger = batch_ops.unload_batch(
+        spark, Warehouse.from_frames({"shop.items": rows}), _day_requests(spark, wanted), str(tmp_path / "ledger"),
+        location=u.rebase_location(str(tmp_path / "lake")),
+    )
+    assert {(r["status"], r["rows_written"]) for r in ledger.collect()} == {("written", 1)}
+    assert len(list((tmp_path / "ledger" / "records").glob("*.json"))) <= 2
+
+
+@pytest.mark.parametrize("stop", range(1, 6))
+def test_a_batch_killed_before_any_move_restarts_to_the_same_lake(spark, tmp_path, monkeypatch, stop):
+    rows = spark.sql("SELECT id, date_add(DATE '2026-01-01', CAST(id % 2 AS INT)) AS day FROM range(6)").coalesce(1)
+    first, second = "2026-01-01", "2026-01-02"
+    wanted = [("parquet", "append", first), ("parquet", "overwrite", first), ("parquet", "append", first),
+              ("parquet", "error", first), ("parquet", "append", second)]
+    location, rename, append, moves = u.rebase_location(str(tmp_path / "lake")), LakeFS.rename, batch_ops.Ledger.append, []
+
+    def killed(call):
+        def guarded(*args):
+            moves.extend([1] if call is rename else [])
+            if len(moves) >= stop:
+                raise KeyboardInterrupt("process killed")
+            return call(*args)
+
+        return guarded
+
+    def run():
+        return batch_ops.unload_batch(
+            spark, Warehouse.from_frames({"shop.items": rows}), _day_requests(spark, wanted), str(tmp_path / "ledger"), location=location
+        )
+
+    monkeypatch.setattr(LakeFS, "rename", killed(rename))
+    monkeypatch.setattr(batch_ops.Ledger, "append", killed(append))
+    with pytest.raises(KeyboardInterrupt):
+        run()
+    monkeypatch.setattr(LakeFS, "rename", rename)
+    monkeypatch.setattr(batch_ops.Ledger, "append", append)
+    assert {r["request_id"]: r["status"] for r in run().collect()} == {1: "written", 2: "written", 3: "written", 4: "failed", 5: "written"}
+    stored = spark.read.parquet(location("s3://lake/shop/parquet/items"))
+    assert {r["id"]: r["count"] for r in stored.groupBy("id").count().collect()} == {0: 2, 2: 2, 4: 2, 1: 1, 3: 1, 5: 1}
